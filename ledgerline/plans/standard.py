@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.operators import audit, labelling, predictions, profiling, quality, reports, star
+from ledgerline.operators import audit, injection, labelling, model, predictions, profiling, quality, reports, sampling, star
+from ledgerline.plans import modelling
 from ledgerline.plans.cleanse import Cleansed, cleanse
 from ledgerline.sources.tables import read_table
 
@@ -223,14 +224,10 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerline.operators import model
-
     return model.classification_metrics(reports.scored(fact_with_scores(spark, folder)), "fraud_label", "fraud_predicted")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerline.operators import model
-
     return model.confusion_matrix(reports.scored(fact_with_scores(spark, folder)), "fraud_label", "fraud_predicted")
 
 
@@ -264,3 +261,78 @@ def rule_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelling.label_fraud_rules(c.fact, c.raw_customers, hot=c.hot_customers)
     return labelling.agreement(labelled, "fraud_label", "rule_label")
 
+
+
+# --- sampling and fault injection ---------------------------------------------------------
+
+
+def sample_exact_fraction(spark: SparkSession, folder: str, fraction: float = 0.02, seed: int = 11) -> DataFrame:
+    return sampling.sample_exact_fraction(read_table(spark, folder, TRANSACTIONS), fraction, seed)
+
+
+def fault_injection_recovery(spark: SparkSession, folder: str, seed: int = 5) -> DataFrame:
+    """Blank cities, spoil ages and copy rows of the clean customers, then rerun C1 to C4.
+
+    Reports per rule how many defects were injected and how many rows the rule caught.
+    """
+    return injection.customer_recovery(dim_customer(spark, folder), seed)
+
+
+# --- model --------------------------------------------------------------------------------
+
+
+def model_rows(spark: SparkSession, folder: str) -> modelling.ModelRows:
+    c = cleansed(spark, folder)
+    return modelling.prepare(c.fact, c.dim_customer, c.dim_date, hot=c.hot_customers)
+
+
+def label_encode(spark: SparkSession, folder: str) -> DataFrame:
+    prepared = model_rows(spark, folder)
+    return model.codes_in_use(prepared.rows, prepared.codes, list(model.CATEGORICAL))
+
+
+def high_amount_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return model_rows(spark, folder).rows.select("transaction_id", "amount", "is_high_amount")
+
+
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    return model.features_array(model_rows(spark, folder).rows)
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return model_rows(spark, folder).rows.select("transaction_id", "fraud_label", "split")
+
+
+def split_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return model.split_summary(model_rows(spark, folder).rows)
+
+
+def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return model.class_weights(model_rows(spark, folder).train)
+
+
+def _fitted(spark: SparkSession, folder: str):
+    prepared = model_rows(spark, folder)
+    return prepared, modelling.fit(prepared)
+
+
+def train_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    _, fitted = _fitted(spark, folder)
+    return model.tree_shapes(spark, fitted.forest)
+
+
+def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    prepared, fitted = _fitted(spark, folder)
+    scored_rows = modelling.score(fitted, prepared)
+    return scored_rows.select("transaction_id", "split", "fraud_label", F.col("prediction").alias("fraud_predicted"))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    _, fitted = _fitted(spark, folder)
+    return model.feature_importance(spark, fitted.forest)
+
+
+def recall_target_threshold(spark: SparkSession, folder: str, target: float = 0.80) -> DataFrame:
+    prepared, fitted = _fitted(spark, folder)
+    test = model.predict(fitted.forest, model.assemble(prepared.test))
+    return model.threshold_for_recall(test, target)

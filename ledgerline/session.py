@@ -34,3 +34,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """``df`` checkpointed to the shared checkpoint folder, so later plans start from files.
+
+    Used between steps that each read their input several times, where nesting them would
+    make the plan grow with every step.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
