@@ -261,7 +261,7 @@ SELECT table_name, n_input, n_output, n_input - n_output AS n_rejected, {pct('n_
   UNION ALL
   SELECT 'transactions', (SELECT count(*) FROM bank_transactions), (SELECT count(*) FROM fact_transactions))"""
 
-CHECK_CONSTRAINTS = WAREHOUSE + """
+CHECK_BODY = """
 SELECT 'dim_customer' AS table_name, customer_id AS key_value, 'duplicate_key' AS violation, count(*) AS n_rows
 FROM dim_customer WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
 UNION ALL
@@ -277,6 +277,8 @@ UNION ALL
 SELECT 'fact_transactions', transaction_id, 'non_finite_amount', count(*)
 FROM fact_transactions WHERE isinf(amount) OR isnan(amount) GROUP BY transaction_id"""
 
+CHECK_CONSTRAINTS = WAREHOUSE + CHECK_BODY
+
 # --- star schema --------------------------------------------------------------------------
 
 DIM_CUSTOMER = with_ctes(CUSTOMER_TAGS) + "SELECT * FROM dim_customer"
@@ -451,6 +453,49 @@ SELECT CAST(a AS INTEGER) AS fraud_label, CAST(b AS INTEGER) AS rule_label,
        (SELECT count(*) FROM labelled WHERE fraud_label = a AND CAST(rule1 OR rule2 OR rule3 AS INTEGER) = b) AS n
 FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(a, b)"""
 
+_TOKENS = "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+
+
+def _untoken(column: str) -> str:
+    return f"CASE WHEN {column} IN {_TOKENS} THEN NULL ELSE {column} END AS {column}"
+
+
+CSV_ROUND_TRIP_CUSTOMERS = f"""
+SELECT {_untoken('customer_id')}, {_untoken('name')}, age, {_untoken('city')}, {_untoken('account_type')},
+       account_age_days, credit_score, {_untoken('branch_id')}
+FROM bank_customers"""
+
+CSV_ROUND_TRIP_TRANSACTIONS = f"""
+SELECT {_untoken('transaction_id')}, {_untoken('customer_id')}, {_untoken('transaction_date')},
+       {_untoken('transaction_type')}, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+       {_untoken('branch_id')}, fraud_label, extracted_at
+FROM bank_transactions"""
+
+GOVERN_RUN = with_ctes(CUSTOMER_TAGS, TRANSACTION_TAGS, AUDIT_CTE, f"violations AS ({CHECK_BODY})") + f"""
+SELECT run_id, run_timestamp, raw_customers, clean_customers, raw_transactions, clean_transactions,
+       {pct('clean_customers', 'raw_customers')} AS cust_pass_rate, {pct('clean_transactions', 'raw_transactions')} AS tx_pass_rate
+FROM audit_new WHERE (SELECT count(*) FROM violations) = 0"""
+
+REPORT_COUNTS_CTE = """
+report_counts AS (
+  SELECT 'latest_audit' AS report, CAST(least((SELECT count(*) FROM audit_runs), 1) AS BIGINT) AS n_rows
+  UNION ALL SELECT 'monthly_volume', (SELECT count(*) FROM (SELECT DISTINCT year(date_id), month(date_id) FROM fact_transactions))
+  UNION ALL SELECT 'account_distribution', (SELECT count(*) FROM (SELECT account_type FROM dim_customer GROUP BY account_type))
+  UNION ALL SELECT 'top_branches', least(10, (SELECT count(*) FROM (SELECT branch_id FROM fact_transactions GROUP BY branch_id)))
+  UNION ALL SELECT 'fraud_stats', 1
+  UNION ALL SELECT 'fraud_by_type', (SELECT count(*) FROM (SELECT transaction_type FROM scored GROUP BY transaction_type))
+  UNION ALL SELECT 'credit_distribution', (SELECT count(*) FROM (
+      SELECT CASE WHEN credit_score BETWEEN 300 AND 499 THEN 1 WHEN credit_score BETWEEN 500 AND 649 THEN 2
+                  WHEN credit_score BETWEEN 650 AND 749 THEN 3 WHEN credit_score BETWEEN 750 AND 900 THEN 4 ELSE 5 END AS b
+      FROM dim_customer GROUP BY b))
+  UNION ALL SELECT 'kpi_summary', 1)"""
+
+REPORT_REFRESH = with_ctes(CUSTOMER_TAGS, TRANSACTION_TAGS, SCORED_FACT, REPORT_COUNTS_CTE) + "SELECT report, CAST(n_rows AS BIGINT) AS n_rows FROM report_counts"
+
+WAREHOUSE_QUERY_BRANCH_MONTH = WAREHOUSE + """
+SELECT * FROM fact_transactions
+WHERE branch_id = 'BR-001' AND date_id >= DATE '2024-03-01' AND date_id < DATE '2024-04-01'"""
+
 # The reference SQL of each job, by job name.
 BY_JOB = {
     "profile_row_counts": PROFILE_ROW_COUNTS,
@@ -496,4 +541,9 @@ BY_JOB = {
     "confusion_matrix": CONFUSION_MATRIX,
     "label_fraud_rules": LABEL_FRAUD_RULES,
     "rule_label_agreement": RULE_LABEL_AGREEMENT,
+    "csv_round_trip_customers": CSV_ROUND_TRIP_CUSTOMERS,
+    "csv_round_trip_transactions": CSV_ROUND_TRIP_TRANSACTIONS,
+    "govern_run": GOVERN_RUN,
+    "report_refresh": REPORT_REFRESH,
+    "warehouse_query_branch_month": WAREHOUSE_QUERY_BRANCH_MONTH,
 }

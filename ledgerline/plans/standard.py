@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators import audit, injection, labelling, model, predictions, profiling, quality, reports, sampling, star
-from ledgerline.plans import modelling
+from ledgerline.plans import jobs, modelling
+from ledgerline.session import run_folder
+from ledgerline.sources import files
+from ledgerline.sources.warehouse import Warehouse
 from ledgerline.plans.cleanse import Cleansed, cleanse
 from ledgerline.sources.tables import read_table
 
@@ -336,3 +339,99 @@ def recall_target_threshold(spark: SparkSession, folder: str, target: float = 0.
     prepared, fitted = _fitted(spark, folder)
     test = model.predict(fitted.forest, model.assemble(prepared.test))
     return model.threshold_for_recall(test, target)
+
+
+# --- storage and jobs ---------------------------------------------------------------------
+
+
+def csv_round_trip_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the customer table as CSV in a new run folder and read it back."""
+    path = f"{run_folder(spark, 'csv-customers')}/bank_customers"
+    files.write_csv(read_table(spark, folder, CUSTOMERS), path)
+    return files.read_csv(spark, path, schemas.RAW_CUSTOMERS)
+
+
+def csv_round_trip_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the transaction table as CSV in a new run folder and read it back."""
+    path = f"{run_folder(spark, 'csv-transactions')}/bank_transactions"
+    files.write_csv(read_table(spark, folder, TRANSACTIONS), path)
+    return files.read_csv(spark, path, schemas.RAW_TRANSACTIONS)
+
+
+def _export_cut(transactions: DataFrame):
+    return F.lit(transactions.agg(F.max("extracted_at").alias("t")).first()["t"]).cast("timestamp_ntz")
+
+
+def govern_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The govern job on the raw exports, into a new warehouse folder.
+
+    Returns the run's audit row, or no row when the key check fails (as it does on exports
+    that repeat keys); the violations are then in the run's report folder.
+    """
+    customers, transactions = _raw(spark, folder)
+    history = read_table(spark, folder, AUDIT)
+    rid = history.agg(audit.next_run_id(history).alias("r")).first()["r"] if run_id is None else run_id
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    result = jobs.govern(spark, wh, customers, transactions, history, rid, _export_cut(transactions))
+    if result.ok:
+        return result.audit_row
+    return spark.createDataFrame([], schemas.GOVERNANCE_AUDIT)
+
+
+def stage_unchecked(spark: SparkSession, folder: str, with_scores: bool) -> Warehouse:
+    """A warehouse holding the rule output of the exports as they are, without the key check.
+
+    For analysis jobs that read the warehouse the rules make; the govern job itself refuses
+    to load tables that break a key.
+    """
+    c = cleansed(spark, folder)
+    fact = c.fact
+    if with_scores:
+        fact = predictions.write_back_predictions(fact, read_table(spark, folder, SCORES))
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    staging = wh.begin()
+    staging.write("dim_customer", c.dim_customer)
+    fact_path = staging.write("fact_transactions", fact)
+    staging.write("dim_date", star.dim_date(spark.read.parquet(fact_path)))
+    staging.write("governance_audit", read_table(spark, folder, AUDIT))
+    staging.commit()
+    return wh
+
+
+def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    wh = stage_unchecked(spark, folder, with_scores=True)
+    return jobs.report(spark, wh, f"{wh.root}/reports")
+
+
+def score_run(spark: SparkSession, folder: str) -> DataFrame:
+    wh = stage_unchecked(spark, folder, with_scores=False)
+    result = jobs.score(spark, wh, f"{wh.root}/metrics")
+    return result.predictions
+
+
+def warehouse_query_branch_month(spark: SparkSession, folder: str, branch: str | None = "BR-001", month: str = "2024-03") -> DataFrame:
+    """One branch's fact rows in one month, by a query with bound parameters."""
+    wh = stage_unchecked(spark, folder, with_scores=False)
+    return branch_month(wh, branch, month)
+
+
+BRANCH_MONTH_SQL = """
+SELECT transaction_id, customer_id, date_id, transaction_type, amount, branch_id, fraud_label, fraud_predicted
+FROM fact_transactions
+WHERE branch_id = :branch AND date_id >= to_date(:month_start) AND date_id < add_months(to_date(:month_start), 1)
+"""
+
+
+def branch_month(wh: Warehouse, branch: str | None, month: str) -> DataFrame:
+    return wh.version().query(BRANCH_MONTH_SQL, {"branch": branch, "month_start": f"{month}-01"})
+
+
+def warehouse_sql_query(
+    spark: SparkSession,
+    folder: str,
+    sql: str = "SELECT branch_id, count(*) AS n_fraud FROM fact_transactions WHERE fraud_label = :label GROUP BY branch_id",
+    args: dict | None = None,
+) -> DataFrame:
+    """Any SQL over the stored warehouse tables, with parameters bound as values."""
+    wh = stage_unchecked(spark, folder, with_scores=True)
+    return wh.version().query(sql, args if args is not None else {"label": 1})
