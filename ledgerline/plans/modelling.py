@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import model, sampling, star
+from ledgerline.session import cut_lineage
 
 SPLIT_SEED = 42
 
@@ -33,15 +34,16 @@ class ModelRows:
 def prepare(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None, seed: int = SPLIT_SEED) -> ModelRows:
     """Star-join, keep rows with a known account age, encode, and split 80/20 by class.
 
-    The codes are fitted on all model rows before the split.  The split rows are persisted
-    (memory, then disk), because the split reads them three times and training reads the
-    train side several times.
+    The codes are fitted on all model rows before the split.  Each stage is checkpointed to
+    the shared checkpoint folder: the split reads its input three times and training reads
+    the train side many times, so later plans start from files instead of re-planning (and,
+    after a lost executor, recomputing) the whole star join.
     """
     joined = star.feature_join(fact, dim_customer, dim_date, hot=hot)
-    rows = model.model_rows(joined).persist(StorageLevel.MEMORY_AND_DISK)
-    codes = model.fit_label_codes(rows, list(model.CATEGORICAL)).persist(StorageLevel.MEMORY_AND_DISK)
-    encoded = model.encode(rows, codes)
-    split = sampling.stratified_split(encoded, "fraud_label", 0.2, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cut_lineage(model.model_rows(joined))
+    codes = cut_lineage(model.fit_label_codes(rows, list(model.CATEGORICAL)))
+    encoded = cut_lineage(model.encode(rows, codes))
+    split = cut_lineage(sampling.stratified_split(encoded, "fraud_label", 0.2, seed))
     return ModelRows(split, codes)
 
 
@@ -53,7 +55,7 @@ class FittedForest:
 
 def fit(prepared: ModelRows, settings: model.ForestSettings = model.ForestSettings()) -> FittedForest:
     """Balanced class weights from the train side, then the forest on weighted train rows."""
-    weights = model.class_weights(prepared.train).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = cut_lineage(model.class_weights(prepared.train))
     train = model.assemble(model.with_weights(prepared.train, weights)).persist(StorageLevel.MEMORY_AND_DISK)
     forest = model.train_forest(train, settings)
     train.unpersist()
