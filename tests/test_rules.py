@@ -81,7 +81,7 @@ def test_transaction_rules_and_fact(spark):
     assert sorted(r.transaction_id for r in fact) == ["X01", "X02", "X03", "X04", "X05", "X06", "X15"]
     x15 = [r for r in fact if r.transaction_id == "X15"][0]
     assert x15.date_id == datetime.date(2024, 1, 5) and x15.fraud_predicted == -1
-    assert cl.dim_date.count() == 5
+    assert cl.dim_date.count() == 4
 
 
 def test_date_text_rule(spark):

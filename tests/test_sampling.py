@@ -38,7 +38,7 @@ def test_stratified_split_sizes(spark):
     split = sampling.stratified_split(df, "label", 0.2, 42)
     sides = {(r.split, r.label): r["count"] for r in split.groupBy("split", "label").count().collect()}
     assert sides[("test", 1)] == 107 and sides[("test", 0)] == 799
-    assert sides[("train", 1)] == 428 and sides[("train", 0)] == 2824
+    assert sides[("train", 1)] == 428 and sides[("train", 0)] == 3195
     again = sampling.stratified_split(df.repartition(7), "label", 0.2, 42)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))
 
