@@ -3,8 +3,8 @@
 A single corporate customer can own a tenth or more of all transactions.  A plain shuffle
 join sends every row of that key to one task.  ``hot_key_join`` finds the keys that hold at
 least ``1 / max_hot_keys`` of the left rows (so there are at most ``max_hot_keys`` of them,
-a bound that does not grow with the data), joins those rows against a broadcast of the
-matching right rows without moving them, and joins the rest with an ordinary shuffle.
+a bound that does not grow with the data) and salts them: their rows are spread over many
+shuffle partitions, and only the few right rows of those keys are repeated per salt.
 """
 
 from __future__ import annotations
@@ -46,18 +46,25 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     return F.broadcast(df) if fits_broadcast(df, row_limit) else df
 
 
+# Salts per hot key: its rows are spread over this many shuffle partitions.
+SALT_BUCKETS = 256
+
+
 def hot_key_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     how: str = "inner",
     keys: list | None = None,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Equi-join on ``key`` for ``inner``, ``left`` and ``left_semi``, splitting hot keys.
+    """Equi-join on ``key`` for ``inner``, ``left`` and ``left_semi``, spreading hot keys.
 
     ``keys`` are the hot values (found with :func:`hot_keys` on ``left`` when not given).
-    The rows of hot keys join a broadcast of the right rows for those keys, which are
-    counted first; if they are too many, the plain shuffle join is used instead.
+    Each left row of a hot key gets a salt from its row hash; the right rows of hot keys
+    (at most ``max_hot_keys`` keys) are repeated once per salt.  One shuffle join on
+    ``(key, salt)`` then sends a hot key's rows to ``salt_buckets`` tasks, reads each side
+    once, and gives exactly the rows of the plain join.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -68,11 +75,12 @@ def hot_key_join(
         columns += [c for c in right.columns if c != key]
     if not keys:
         return left.join(right, key, how).select(*columns)
-    is_hot_left = F.coalesce(F.col(key).isin(keys), F.lit(False))
-    right_hot = right.where(F.col(key).isin(keys))
-    if not fits_broadcast(right_hot):
-        return left.join(right, key, how).select(*columns)
-    right_cold = right.where(~F.coalesce(F.col(key).isin(keys), F.lit(False)))
-    hot_part = left.where(is_hot_left).join(F.broadcast(right_hot), key, how)
-    cold_part = left.where(~is_hot_left).join(right_cold, key, how)
-    return hot_part.select(*columns).unionByName(cold_part.select(*columns))
+    hot_left = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    salted_left = left.withColumn(
+        "_salt", F.when(hot_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))).otherwise(0)
+    )
+    hot_right = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    salts = F.when(hot_right, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(salts))
+    joined = salted_left.join(salted_right, [key, "_salt"], how)
+    return joined.select(*columns)
