@@ -67,8 +67,8 @@ def source_targets(sizes: DataFrame, share: float, weights: Sequence[float], mos
 def _draw(ranked: DataFrame, rests: DataFrame) -> DataFrame:
     """The rows of ``ranked`` with ``drawn``: whether the row is among the lowest ranks of its
     source whose sizes come nearest to the source's ``rest``."""
-    bucket = F.floor(F.col("rank") / (1 + F.col("rank")) * BUCKETS)
-    rows = ranked.withColumn("bucket", bucket)
+    # Within a source, ranks rise with the random numbers, which fill the buckets evenly.
+    rows = ranked.withColumn("bucket", F.floor(F.col("uniform") * BUCKETS))
     upto = Window.partitionBy("source").orderBy("bucket")
     cuts = (
         rows.groupBy("source", "bucket")
@@ -140,8 +140,7 @@ def mix(
                 F.try_divide(F.col("uniform") / (1 - F.col("uniform")), inclusion / (1 - inclusion)), F.lit(1e300)
             ),
         )
-        .withColumn("is_large", F.col("size") > large * F.col("source_size"))
-        .drop("uniform"),
+        .withColumn("is_large", F.col("size") > large * F.col("source_size")),
         "ranked-documents",
     )
     is_large = F.col("is_large")
