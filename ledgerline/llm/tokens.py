@@ -2,8 +2,8 @@
 
 The merges of a word depend on nothing outside it, so a word needs encoding only once.
 
-1. Tasks split texts into words and number the distinct words of each block of documents.
-   A document then is a list of those numbers.
+1. Tasks split texts into words and number the distinct words of each block of documents,
+   the most frequent first.  A document then is a list of those numbers.
 2. The distinct words are dealt out by hash, so that all blocks' copies of a word meet in one
    task, which encodes it once.
 3. The ids go back to the blocks that asked, and are joined to each document's list by
@@ -20,15 +20,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import text as T
-from ledgerline.llm.tables import stored
 
 #: Bytes of text whose words are numbered together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 #: Endings that are words of their own when the apostrophe starts a word.
 SHORT_ENDINGS = ("s", "t", "m", "d")
@@ -99,6 +99,16 @@ class Splitter:
         return np.flatnonzero(begins)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers, compressed byte by byte: most high bytes are zero."""
+    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 @cache
 def _splitter(definition: str) -> Splitter:
     return Splitter(definition)
@@ -108,7 +118,7 @@ def _numbered(definition: str, shards: int):
     """Per block: one row for each document, and one for the distinct words of each shard."""
     schema = pa.schema(
         [("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary())]
-        + [("shard", pa.int32()), ("from", pa.int32()), ("words", pa.list_(pa.string()))]
+        + [("shard", pa.int32()), ("numbers", pa.binary()), ("words", pa.list_(pa.string()))]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +137,14 @@ def _numbered(definition: str, shards: int):
                     spans.append((begin, end))
                     counts.append(np.diff(np.searchsorted(begin, first)))
                 found = np.concatenate(hashes)
-                values, sample, place = np.unique(found, return_index=True, return_inverse=True)
+                values, sample, place, count = np.unique(
+                    found, return_index=True, return_inverse=True, return_counts=True
+                )
+                number = np.empty(len(values), np.uint32)
+                number[np.argsort(-count, kind="stable")] = np.arange(len(values), dtype=np.uint32)
+                place = number[place]
                 shard = (values % np.uint64(shards)).astype(np.int32)
-                order = np.argsort(shard, kind="stable")
-                renumbered = np.empty(len(order), np.uint32)
-                renumbered[order] = np.arange(len(order), dtype=np.uint32)
-                place = renumbered[place]
+                order = np.lexsort((number, shard))
                 piece_of = np.searchsorted(np.cumsum([len(h) for h in hashes]), sample[order], side="right")
                 base = np.concatenate([[0], np.cumsum([len(h) for h in hashes])])
                 inside = sample[order] - base[piece_of]
@@ -143,7 +155,7 @@ def _numbered(definition: str, shards: int):
                 ids = block.column("doc_id").cast(pa.int64())
                 digest = hashlib.sha256(found.tobytes() + repr(ids.to_pylist()).encode()).digest()
                 name = int.from_bytes(digest[:8], "little", signed=True)
-                places = [zlib.compress(place[a:b].tobytes(), 1) for a, b in zip(edges[:-1], edges[1:])]
+                places = [_packed(place[a:b]) for a, b in zip(edges[:-1], edges[1:])]
                 rows = len(places)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * rows, pa.int64()), ids, pa.array(places, pa.binary())]
@@ -151,17 +163,22 @@ def _numbered(definition: str, shards: int):
                     schema=schema,
                 )
                 used, starts = np.unique(shard[order], return_index=True)
-                lists = pa.ListArray.from_arrays(
-                    np.append(starts, len(words)).astype(np.int32), pa.array(words, pa.string())
-                )
+                ends = np.append(starts, len(words)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(words, pa.string()))
+                numbers = [_packed(number[order[a:b]]) for a, b in zip(ends[:-1], ends[1:])]
                 rows = len(used)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary())]
-                    + [pa.array(used, pa.int32()), pa.array(starts, pa.int32()), lists],
+                    + [pa.array(used, pa.int32()), pa.array(numbers, pa.binary()), lists],
                     schema=schema,
                 )
 
-    return run, "block long, doc_id long, places binary, shard int, from int, words array<string>"
+    return run, "block long, doc_id long, places binary, shard int, numbers binary, words array<string>"
+
+
+def _words_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pc.is_valid(batch.column("shard"))).select(["block", "shard", "numbers", "words"])
 
 
 def _encoded(definition: str):
@@ -181,18 +198,16 @@ def _encoded(definition: str):
                 for word, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     known[word] = np.array(got.ids, "<u4").tobytes()
                 ids = [known[w] for w in words]
-                lengths = np.array([len(i) // 4 for i in ids], "<u4")
-                packed = zlib.compress(lengths.tobytes() + b"".join(ids), 1)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "block": pa.array([batch.column("block")[row].as_py()], pa.int64()),
-                        "from": pa.array([batch.column("from")[row].as_py()], pa.int32()),
-                        "count": pa.array([len(words)], pa.int32()),
-                        "ids": pa.array([packed], pa.binary()),
+                        "block": batch.column("block").slice(row, 1),
+                        "numbers": batch.column("numbers").slice(row, 1),
+                        "lengths": pa.array([_packed(np.array([len(i) // 4 for i in ids]))], pa.binary()),
+                        "ids": pa.array([_packed(np.frombuffer(b"".join(ids), "<u4"))], pa.binary()),
                     }
                 )
 
-    return run, "block long, from int, count int, ids binary"
+    return run, "block long, numbers binary, lengths binary, ids binary"
 
 
 @cache
@@ -211,16 +226,18 @@ def _joined(definition: str):
 
     def run(documents: pa.Table, words: pa.Table) -> pa.Table:
         piece = _piece_bytes(definition)
-        ids: list[bytes] = []
-        for row in sorted(words.select(["from", "count", "ids"]).to_pylist(), key=lambda r: r["from"]):
-            values = np.frombuffer(zlib.decompress(row["ids"]), "<u4")
-            ends = 4 * np.concatenate([[0], np.cumsum(values[: row["count"]], dtype=np.int64)])
-            flat = values[row["count"] :].tobytes()
-            ids += [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        numbered: dict[int, bytes] = {}
+        for row in words.select(["numbers", "lengths", "ids"]).to_pylist():
+            ends = 4 * np.cumsum(_unpacked(row["lengths"]), dtype=np.int64)
+            flat = _unpacked(row["ids"]).tobytes()
+            own = [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            numbered.update(zip(_unpacked(row["numbers"]).tolist(), own))
+        ids = [numbered[n] for n in range(len(numbered))]
+        documents = documents.filter(pc.is_valid(documents["places"]))
         texts = [b"".join([piece[i] for i in memoryview(word).cast("I")]) for word in ids]
         tokens, decoded = [], []
         for packed in documents.column("places").to_pylist():
-            places = np.frombuffer(zlib.decompress(packed), np.uint32).tolist()
+            places = _unpacked(packed).tolist()
             tokens.append(np.frombuffer(b"".join([ids[p] for p in places]), "<i4"))
             decoded.append(b"".join([texts[p] for p in places]).decode("utf-8", "replace"))
         ends = np.cumsum([0] + [len(t) for t in tokens])
@@ -267,15 +284,14 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     shards = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     run, schema = _numbered(definition, shards)
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    numbered = stored(source.mapInArrow(run, schema), "numbered-words")
+    # Both uses of the numbered words read this one exchange.
+    numbered = source.mapInArrow(run, schema).repartition(shards, "block")
     run, schema = _encoded(definition)
     encoded = (
-        numbered.where("shard is not null")
-        .select("block", "shard", "from", "words")
+        numbered.mapInArrow(_words_only, "block long, shard int, numbers binary, words array<string>")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(run, schema)
     )
     run, schema = _joined(definition)
-    rows = numbered.where("shard is null").select("block", "doc_id", "places")
-    return rows.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(run, schema)
+    return numbered.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(run, schema)
