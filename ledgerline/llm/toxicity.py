@@ -58,6 +58,19 @@ def subwords(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(buckets), text[np.concatenate(owners)]
 
 
+def _pieces_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct buckets of each text, their shares, and where those of each text start."""
+    buckets, shares, sizes = [np.empty(0, np.int32)], [np.empty((0, 1), np.float32)], [[0]]
+    for piece in T.pieces(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}), "text"):
+        bucket, text = subwords(*T.utf8(piece.column("text")))
+        cell, count = np.unique((text << BITS) + bucket, return_counts=True)
+        text = cell >> BITS
+        buckets.append((cell & ((1 << BITS) - 1)).astype(np.int32))
+        shares.append((SCALE * count / np.bincount(text, count)[text]).astype(np.float32)[:, None])
+        sizes.append(np.bincount(text, minlength=piece.num_rows))
+    return np.concatenate(buckets), np.concatenate(shares), np.cumsum(np.concatenate(sizes))
+
+
 def train(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int = 5) -> tuple[np.ndarray, float]:
     """The weight of every bucket and the bias, in log odds of label 1 for an average.
 
@@ -75,11 +88,7 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int = 5)
     softmax_squares = np.full(softmax.shape, 1e-6, np.float32)
     balance = len(labels) / (2 * np.bincount(labels, minlength=2))
 
-    buckets, text = subwords(*T.utf8(pa.array(texts, pa.string())))
-    cell, count = np.unique(text * (1 << BITS) + buckets.astype(np.int64), return_counts=True)
-    text, bucket = cell >> BITS, cell & ((1 << BITS) - 1)
-    share = (count / np.bincount(text, count)[text] * SCALE).astype(np.float32)[:, None]
-    edges = np.searchsorted(text, np.arange(len(texts) + 1))
+    bucket, share, edges = _pieces_of(texts)
     filled = np.flatnonzero(np.diff(edges))
     weights, offset = np.zeros(1 << BITS, np.float32), 0.0
     for step in range(rounds):
