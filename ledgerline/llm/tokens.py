@@ -118,7 +118,7 @@ def _numbered(definition: str, shards: int):
     """Per block: one row for each document, and one for the distinct words of each shard."""
     schema = pa.schema(
         [("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary())]
-        + [("shard", pa.int32()), ("numbers", pa.binary()), ("words", pa.list_(pa.string()))]
+        + [("shard", pa.int32()), ("numbers", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,21 +164,27 @@ def _numbered(definition: str, shards: int):
                 )
                 used, starts = np.unique(shard[order], return_index=True)
                 ends = np.append(starts, len(words)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(words, pa.string()))
-                numbers = [_packed(number[order[a:b]]) for a, b in zip(ends[:-1], ends[1:])]
+                shares = list(zip(ends[:-1].tolist(), ends[1:].tolist()))
+                columns = [
+                    [_packed(number[order[a:b]]) for a, b in shares],
+                    [_packed(np.array([len(w) for w in words[a:b]])) for a, b in shares],
+                    [zlib.compress("".join(words[a:b]).encode()) for a, b in shares],
+                ]
                 rows = len(used)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * rows, pa.int64()), pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary())]
-                    + [pa.array(used, pa.int32()), pa.array(numbers, pa.binary()), lists],
+                    + [pa.array(used, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
                     schema=schema,
                 )
 
-    return run, "block long, doc_id long, places binary, shard int, numbers binary, words array<string>"
+    return run, "block long, doc_id long, places binary, shard int, numbers binary, lengths binary, words binary"
 
 
 def _words_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(pc.is_valid(batch.column("shard"))).select(["block", "shard", "numbers", "words"])
+        yield batch.filter(pc.is_valid(batch.column("shard"))).select(
+            ["block", "shard", "numbers", "lengths", "words"]
+        )
 
 
 def _encoded(definition: str):
@@ -193,7 +199,9 @@ def _encoded(definition: str):
                 shard = batch.column("shard")[row].as_py()
                 if shard != current:
                     current, known = shard, {}
-                words = batch.column("words")[row].as_py()
+                text = zlib.decompress(batch.column("words")[row].as_py()).decode()
+                ends = np.cumsum(_unpacked(batch.column("lengths")[row].as_py()), dtype=np.int64).tolist()
+                words = [text[a:b] for a, b in zip([0, *ends[:-1]], ends)]
                 new = [w for w in words if w not in known]
                 for word, got in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     known[word] = np.array(got.ids, "<u4").tobytes()
@@ -288,7 +296,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     numbered = source.mapInArrow(run, schema).repartition(shards, "block")
     run, schema = _encoded(definition)
     encoded = (
-        numbered.mapInArrow(_words_only, "block long, shard int, numbers binary, words array<string>")
+        numbered.mapInArrow(_words_only, "block long, shard int, numbers binary, lengths binary, words binary")
         .repartition(shards, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(run, schema)
