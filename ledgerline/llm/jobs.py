@@ -71,7 +71,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text that they decode to."""
-    return tokens.digests(tokens.encode_and_decode(read(spark, folder, "documents"), tokenizer_path()))
+    return tokens.encode_and_decode(read(spark, folder, "documents"), tokenizer_path(), digests=True)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,8 +229,8 @@ def _piece_bytes(definition: str) -> dict[int, bytes]:
     return pieces | {t["id"]: t["content"].encode() for t in config["added_tokens"]}
 
 
-def _joined(definition: str):
-    """Ids and decoded text of each document of a block."""
+def _joined(definition: str, digests: bool):
+    """Ids and decoded text of each document of a block, or their digests."""
 
     def run(documents: pa.Table, words: pa.Table) -> pa.Table:
         piece = _piece_bytes(definition)
@@ -244,40 +244,27 @@ def _joined(definition: str):
         documents = documents.filter(pc.is_valid(documents["places"]))
         texts = [b"".join([piece[i] for i in memoryview(word).cast("I")]) for word in ids]
         tokens, decoded = [], []
-        for packed in documents.column("places").to_pylist():
+        for packed in documents["places"].to_pylist():
             places = _unpacked(packed).tolist()
-            tokens.append(np.frombuffer(b"".join([ids[p] for p in places]), "<i4"))
-            decoded.append(b"".join([texts[p] for p in places]).decode("utf-8", "replace"))
-        ends = np.cumsum([0] + [len(t) for t in tokens])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.empty(0, "<i4"), *tokens]))
-        return pa.table({"doc_id": documents.column("doc_id"), "ids": lists, "text": pa.array(decoded, pa.string())})
-
+            own = b"".join([ids[p] for p in places])
+            text = b"".join([texts[p] for p in places]).decode("utf-8", "replace")
+            tokens.append((len(own) // 4, hashlib.sha256(own).hexdigest()) if digests else np.frombuffer(own, "<i4"))
+            decoded.append(hashlib.sha256(text.encode()).hexdigest() if digests else text)
+        columns = {"doc_id": documents["doc_id"]}
+        if digests:
+            columns["n_tokens"] = pa.array([count for count, _ in tokens], pa.int64())
+            columns["ids_sha256"] = pa.array([digest for _, digest in tokens], pa.string())
+            return pa.table(columns | {"decoded_sha256": pa.array(decoded, pa.string())})
+        ends = pa.array(np.cumsum([0] + [len(t) for t in tokens]), pa.int32())
+        columns["ids"] = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "<i4"), *tokens]))
+        return pa.table(columns | {"text": pa.array(decoded, pa.string())})
+
+    if digests:
+        return run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return run, "doc_id long, ids array<int>, text string"
 
 
-def digests(encoded: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned 32-bit
-    integers) and ``decoded_sha256`` (of the text in UTF-8) of what ``encode_and_decode`` returns."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "n_tokens": pa.array(np.diff(ends).astype(np.int64)),
-                    "ids_sha256": [hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends[:-1], ends[1:])],
-                    "decoded_sha256": batch.column("decoded_sha256"),
-                }
-            )
-
-    return encoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256")).mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
-
-
-def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_and_decode(documents: DataFrame, tokenizer_file: str, digests: bool = False) -> DataFrame:
     """Encode every text, and decode the ids again.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  The file is a
@@ -285,6 +272,10 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     called.  Returns one row per row: ``doc_id``, ``ids`` and the decoded ``text``.  A missing
     text counts as empty: no ids.  Special tokens that stand in a text are encoded as such, as
     the library does.
+
+    With ``digests``, returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as
+    little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the text in UTF-8)
+    instead, to compare results without moving them.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -301,5 +292,5 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         .sortWithinPartitions("shard")
         .mapInArrow(run, schema)
     )
-    run, schema = _joined(definition)
+    run, schema = _joined(definition, digests)
     return numbered.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(run, schema)
