@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
