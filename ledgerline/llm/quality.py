@@ -119,7 +119,7 @@ def perplexity(documents: DataFrame, model: tuple[np.ndarray, float], name: str)
 
 
 def judge(
-    documents: DataFrame, trusted_ids: DataFrame, low: float = 0.0005, high: float = 0.995, prefix: str = ""
+    documents: DataFrame, trusted_ids: DataFrame, low: float = 0.0005, high: float = 0.995, margin: float = 0.1, prefix: str = ""
 ) -> DataFrame:
     """Add ``perplexity``, ``lowest``, ``highest`` and ``good`` to ``documents``.
 
@@ -127,7 +127,8 @@ def judge(
     of the new columns start with ``prefix``, and columns that have them already are replaced.
     ``trusted_ids`` has the ``doc_id`` of the documents whose text is trusted; all of it is
     counted.  A document is good if its perplexity lies between the quantiles ``low`` and
-    ``high`` of the trusted texts of its language.  A missing language, or one with few trusted
+    ``high`` of the trusted texts of its language, widened by the share ``margin``, as texts that
+    the model has not seen read a little worse.  A missing language, or one with few trusted
     texts, uses those of all trusted texts.  Missing and empty texts count as typical and are
     good.  Without any trusted text every document is good.
     """
@@ -146,7 +147,7 @@ def judge(
     return (
         perplexity(documents, model, value)
         .join(limits, F.col("lang") == F.col("_of_lang"), "left")
-        .withColumns({lowest: chosen[0], highest: chosen[1]})
+        .withColumns({lowest: chosen[0] / (1 + margin), highest: chosen[1] * (1 + margin)})
         .withColumn(good, F.col(value).between(F.col(lowest), F.col(highest)))
         .drop("_of_lang", "_limits")
     )
