@@ -75,3 +75,12 @@ def test_json_records_keep_nulls_and_order(spark):
     files.write_json_records(df, path)
     lines = [line for f in sorted(os.listdir(path)) if f.endswith(".json") for line in open(os.path.join(path, f))]
     assert lines == ['{"n":1,"s":"a"}\n', '{"n":2,"s":null}\n']
+
+
+def test_csv_keeps_line_breaks_edge_spaces_and_quotes(spark):
+    names = [" edge ", 'say "x"', "two\nlines", "a,b", None]
+    df = spark.createDataFrame([(str(k), n) for k, n in enumerate(names)], "customer_id string, name string")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    files.write_csv(df, path)
+    back = {r.customer_id: r.name for r in files.read_csv(spark, path, df.schema).collect()}
+    assert back == {str(k): n for k, n in enumerate(names)}
