@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -187,11 +188,18 @@ def _words_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@cache
+def _tokenizer(definition: str) -> Tokenizer:
+    """One for each worker, on one thread: Spark runs as many tasks as there are cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
+
+
 def _encoded(definition: str):
     """The ids of each row's words; rows arrive shard by shard, and no word is encoded twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = _tokenizer(definition)
         known: dict[str, bytes] = {}
         current = None
         for batch in batches:
