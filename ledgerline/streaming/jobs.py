@@ -1,12 +1,12 @@
 """Structured Streaming versions of the cleansing, funnel, volume and score-upsert jobs.
 
-Transactions arrive as Parquet files in ``extracted_at`` order.  One checkpointed query
-removes exact copies across the whole stream (state keyed by the whole row, expired by a
-watermark on ``extracted_at``: copies share that timestamp), tags each first copy with the
-first transaction rule it fails, and writes each micro-batch to its own folder named by the
-batch id.  A batch replayed after a restart overwrites its own folder, so nothing is lost or
-counted twice.  A second, stateless query counts the raw rows of each batch, so the copies
-removed by T1 are known as well.
+Transactions arrive as Parquet files, in any order.  Each micro-batch keeps the first copy of
+every row: it drops copies within the batch, and rows that an earlier batch has stored already.
+Copies share ``extracted_at``, so only stored rows of the batch's own extraction days are read,
+and a file that comes months late is treated like any other.  First copies are tagged with the
+first transaction rule they fail and written to a folder named by the batch id.  A batch
+replayed after a restart overwrites its own folder, so nothing is lost or counted twice.  The
+raw rows of each batch are counted beside it, so the copies removed by T1 are known as well.
 
 The fact rows, the rule funnel and the monthly volume are then read from those folders; the
 month of a row is that of its transaction date, so a row arriving months late updates its
@@ -19,19 +19,49 @@ overrides a newer one, and replays are harmless.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.dates import parse_date_text
 from ledgerline.operators import predictions, quality, reports
+from ledgerline.operators.joins import hot_key_join, hot_keys
+
+STORED = T.StructType(
+    [
+        *schemas.RAW_TRANSACTIONS.fields,
+        T.StructField("date_id", T.DateType()),
+        T.StructField(quality.FAILED, T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("extraction_day", T.DateType()),
+    ]
+)
+
+
+def _stored(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(STORED).parquet(f"{out}/tagged")
+
 
-WATERMARK = "1 day"
+def _first_copies(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The distinct rows of ``batch`` that no earlier batch holds."""
+    day = F.col("extracted_at").cast("date")
+    rows = batch.dropDuplicates(schemas.TRANSACTION_COLUMNS).withColumn("extraction_day", day)
+    if batch_id == 0:
+        return rows
+    days = [r[0] for r in batch.select(day).distinct().collect()]  # one value a calendar day
+    here = F.col("extraction_day").isin([d for d in days if d is not None]) | F.col("extraction_day").isNull()
+    earlier = _stored(batch.sparkSession, out).where((F.col("batch") < batch_id) & here)
+    new, old = rows.alias("new"), earlier.alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in schemas.TRANSACTION_COLUMNS]
+    return new.join(old, same, "left_anti")
 
 
-def _tag(batch: DataFrame, known: DataFrame) -> DataFrame:
-    dated = batch.withColumn("date_id", parse_date_text(F.col("transaction_date")))
-    joined = dated.join(known, "customer_id", "left").withColumn(
+def _tag(rows: DataFrame, known: DataFrame, hot: list) -> DataFrame:
+    dated = rows.withColumn("date_id", parse_date_text(F.col("transaction_date")))
+    joined = hot_key_join(dated, known, "customer_id", "left", keys=hot).withColumn(
         quality.KNOWN_CUSTOMER, F.coalesce(F.col(quality.KNOWN_CUSTOMER), F.lit(False))
     )
     return quality.tag_rules(joined, quality.transaction_rules())
@@ -46,53 +76,37 @@ def run_transaction_stream(
 ) -> None:
     """Process every file in ``landing`` (until drained) into tagged batches under ``out``.
 
-    ``dim_customer`` is the fixed table of customers that passed C1 to C4.  Safe to run
-    again: the checkpoints under ``out`` resume where the last run stopped.
+    ``dim_customer`` holds the customers that passed C1 to C4.  Their ids are stored once at the
+    start of each call, so all its batches are judged by the same customers.  Safe to run again:
+    the checkpoint under ``out`` resumes where the last run stopped.
     """
-    known = (
-        dim_customer.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        .withColumn(quality.KNOWN_CUSTOMER, F.lit(True))
-    )
-    source = spark.readStream.schema(schemas.RAW_TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
-    # The watermark needs a zoned timestamp; copies share extracted_at, hence this column.
-    timed = source.withColumn("_event_time", F.col("extracted_at").cast("timestamp"))
-    first_copies = (
-        timed.withWatermark("_event_time", WATERMARK)
-        .dropDuplicates(schemas.TRANSACTION_COLUMNS + ["_event_time"])
-        .drop("_event_time")
-    )
-
-    def write_tagged(batch: DataFrame, batch_id: int) -> None:
-        tagged = _tag(batch, known).select(*schemas.TRANSACTION_COLUMNS, "date_id", quality.FAILED)
-        tagged.write.mode("overwrite").parquet(f"{out}/tagged/batch={batch_id}")
-
-    def write_raw_count(batch: DataFrame, batch_id: int) -> None:
+    customers = f"{out}/customers/{uuid.uuid4().hex}"
+    dim_customer.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().write.parquet(customers)
+    known = spark.read.parquet(customers).withColumn(quality.KNOWN_CUSTOMER, F.lit(True))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = _tag(_first_copies(batch, batch_id, out), known, hot_keys(batch, "customer_id"))
+        tagged = tagged.select(*schemas.TRANSACTION_COLUMNS, "date_id", quality.FAILED, "extraction_day")
+        # Few files a day, and large days in several.
+        tagged.hint("rebalance", "extraction_day").write.partitionBy("extraction_day").mode("overwrite").parquet(
+            f"{out}/tagged/batch={batch_id}"
+        )
         batch.agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
 
-    tag_query = (
-        first_copies.writeStream.foreachBatch(write_tagged)
+    source = spark.readStream.schema(schemas.RAW_TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch)
+    query = (
+        source.parquet(landing)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out}/_checkpoints/tagged")
         .trigger(availableNow=True)
         .start()
     )
-    count_query = (
-        source.writeStream.foreachBatch(write_raw_count)
-        .option("checkpointLocation", f"{out}/_checkpoints/raw")
-        .trigger(availableNow=True)
-        .start()
-    )
-    tag_query.awaitTermination()
-    count_query.awaitTermination()
-
-
-def _tagged(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/tagged").drop("batch")
+    query.awaitTermination()
 
 
 def stream_fact(spark: SparkSession, out: str) -> DataFrame:
     """The fact rows loaded by the stream so far."""
-    kept = _tagged(spark, out).where(F.col(quality.FAILED).isNull())
+    kept = _stored(spark, out).where(F.col(quality.FAILED).isNull())
     return kept.select(
         "transaction_id",
         "customer_id",
@@ -107,7 +121,7 @@ def stream_fact(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_funnel(spark: SparkSession, out: str) -> DataFrame:
     """Running ``(step, rule_id, action, n_affected)`` over everything processed so far."""
-    tagged = _tagged(spark, out)
+    tagged = _stored(spark, out)
     raw = spark.read.parquet(f"{out}/raw").agg(F.sum("n_rows").cast("long").alias("n_raw"))
     counts = tagged.agg(
         F.count(F.lit(1)).cast("long").alias("n_first"),

@@ -34,3 +34,21 @@ def test_stream_dedups_across_files_and_survives_restart(spark):
     # The January rows arrived in March and still count in January.
     months = {r.month_label for r in streaming.stream_monthly_volume(spark, out).collect()}
     assert months == {"2024-01", "2024-03"}
+
+
+def test_files_weeks_late_reach_the_fact_and_only_copies_count_as_such(spark):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    landing, out = os.path.join(folder, "landing"), os.path.join(folder, "out")
+    customers = spark.createDataFrame([("C1", "A", 30, "X", "Loan", 5, 700, "B")], schemas.DIM_CUSTOMER)
+    newest, late = _rows(28, 2), _rows(1, 4, start=20)
+    # Made up for the test: a copy with missing fields, and a corrected amount under the same id.
+    bare = ("X0099", None, None, None, None, None, 0, late[0][-1])
+    corrected = (*late[1][:4], 99.0, *late[1][5:])
+    files = [newest, [*late, late[0], bare], [bare, corrected, late[2], newest[0]]]
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS).coalesce(1).write.parquet(os.path.join(landing, f"p{k}"))
+        streaming.run_transaction_stream(spark, f"{landing}/*/*.parquet", customers, out)
+    kept = sorted((r.transaction_id, r.amount) for r in streaming.stream_fact(spark, out).collect())
+    assert kept == sorted((r[0], r[4]) for r in [*newest, *late, corrected])
+    funnel = {r.rule_id: r.n_affected for r in streaming.stream_funnel(spark, out).collect()}
+    assert funnel == {"T1": 4, "T2": 1, "T3": 0, "T4": 0, "T5": 0}
