@@ -55,18 +55,24 @@ def _write_run_reports(c: Cleansed, folder: str) -> None:
     )
 
 
-def load_star(warehouse: Warehouse, dim_customer: DataFrame, fact: DataFrame, extra: dict[str, DataFrame] | None = None) -> dict[str, str]:
+def load_star(
+    warehouse: Warehouse,
+    dim_customer: DataFrame,
+    fact: DataFrame,
+    extra: dict[str, DataFrame] | None = None,
+    base: Snapshot | None = None,
+) -> dict[str, str]:
     """Check keys, then replace the three star tables (and ``extra`` tables) as one version.
 
     Raises :class:`ConstraintViolation` before writing anything if the check finds a
     violation.  The fact is checkpointed by the write, and the date dimension is derived
-    from the written fact.
+    from the written fact.  ``base`` is the version that the tables were made from.
     """
     violations = quality.check_constraints(dim_customer, fact).persist(StorageLevel.MEMORY_AND_DISK)
     n = violations.count()
     if n:
         raise ConstraintViolation(violations, n)
-    staging = warehouse.begin()
+    staging = warehouse.begin(base)
     staging.write("dim_customer", dim_customer)
     fact_path = staging.write("fact_transactions", fact)
     written_fact = warehouse.spark.read.parquet(fact_path)
@@ -108,7 +114,7 @@ def govern(
         ),
     }
     try:
-        load_star(warehouse, c.dim_customer, c.fact, {"governance_audit": new_history, **quarantine})
+        load_star(warehouse, c.dim_customer, c.fact, {"governance_audit": new_history, **quarantine}, snap)
     except ConstraintViolation as failure:
         write_json_records(failure.violations, f"{folder}/violations")
         return GovernResult(False, None, failure.violations, folder)
@@ -157,7 +163,7 @@ def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None
         forest=fitted.forest,
     )
     new_fact = predictions.apply_row_predictions(fact, scored.select(*MATCH_COLUMNS, "prediction"), MATCH_COLUMNS)
-    staging = warehouse.begin()
+    staging = warehouse.begin(snap)
     staging.write("fact_transactions", new_fact)
     staging.write("model_scores", result.predictions)
     staging.commit()
@@ -169,6 +175,17 @@ def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None
     return result
 
 
+def apply_score_feed(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
+    """Commit a version of the fact with each transaction's latest score, and return that fact.
+
+    Readers of the previous version keep it, and applying the same feed again changes no row.
+    """
+    snap = warehouse.version()
+    staging = warehouse.begin(snap)
+    staging.write("fact_transactions", predictions.write_back_predictions(snap.table("fact_transactions"), scores))
+    return Snapshot(warehouse.spark, staging.commit()).table("fact_transactions")
+
+
 REPORTS = [
     "latest_audit",
     "monthly_volume",

@@ -211,7 +211,12 @@ def credit_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_back_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_with_scores(spark, folder)
+    """Store the fact, then commit a second version of it with the score feed applied."""
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    staging = wh.begin()
+    staging.write("fact_transactions", cleansed(spark, folder).fact)
+    staging.commit()
+    return jobs.apply_score_feed(wh, read_table(spark, folder, SCORES))
 
 
 def fraud_stats(spark: SparkSession, folder: str) -> DataFrame:

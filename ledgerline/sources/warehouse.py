@@ -6,13 +6,18 @@ into a new folder and then writes a small commit record naming each table's fold
 take the newest commit record, so they see the previous version until the new one is
 complete; a stopped load leaves an unreferenced folder and changes nothing visible.
 Tables a load does not rewrite are carried over from the previous version by reference.
+
+Versions are numbered.  A load builds on the version that it read and can only become the next
+one; if another load was committed in between, the commit is refused and changes nothing.  The
+record is moved into place in one step that fails if the number is taken, which needs a file
+system with atomic renames, such as HDFS.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +25,10 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 
 
+class CommitConflict(RuntimeError):
+    """Another load was committed after this one had read the warehouse; run this one again."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,38 +36,39 @@ class Warehouse:
 
     # --- reading -------------------------------------------------------------------------
 
-    def manifest(self) -> dict[str, str]:
-        """Table name -> folder of the newest committed version; empty if nothing committed."""
+    def version(self) -> Snapshot:
+        """A fixed view of the newest version, for readers that need consistent tables."""
         try:
-            log = self.spark.read.schema("version string, table_name string, path string").json(
+            log = self.spark.read.schema("version long, table_name string, path string").json(
                 f"{self.root}/_commits/*"
             )
             latest = log.agg(F.max("version").alias("v")).first()["v"]
         except AnalysisException:
-            return {}
+            latest = None
         if latest is None:
-            return {}
+            return Snapshot(self.spark, {})
         rows = log.where(F.col("version") == latest).collect()
-        return {r["table_name"]: r["path"] for r in rows}
+        return Snapshot(self.spark, {r["table_name"]: r["path"] for r in rows}, latest)
 
-    def version(self) -> Snapshot:
-        """A fixed view of the newest version, for readers that need consistent tables."""
-        return Snapshot(self.spark, self.manifest())
+    def manifest(self) -> dict[str, str]:
+        """Table name -> folder of the newest committed version; empty if nothing committed."""
+        return self.version().paths
 
     def table(self, name: str) -> DataFrame:
         return self.version().table(name)
 
     # --- writing -------------------------------------------------------------------------
 
-    def begin(self) -> Staging:
-        """Start a new version; nothing is visible until :meth:`Staging.commit`."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return Staging(self, version, self.manifest())
+    def begin(self, base: Snapshot | None = None) -> Staging:
+        """Start the version after ``base``, the one that the new tables are made from (the newest
+        if not given); nothing is visible until :meth:`Staging.commit`."""
+        return Staging(self, base or self.version())
 
 
 class Snapshot:
-    def __init__(self, spark: SparkSession, manifest: dict[str, str]):
+    def __init__(self, spark: SparkSession, manifest: dict[str, str], number: int = 0):
         self.spark = spark
+        self.number = number
         self.paths = dict(manifest)
 
     def has(self, name: str) -> bool:
@@ -77,10 +87,10 @@ class Snapshot:
 
 
 class Staging:
-    def __init__(self, warehouse: Warehouse, version: str, previous: dict[str, str]):
+    def __init__(self, warehouse: Warehouse, base: Snapshot):
         self.warehouse = warehouse
-        self.version = version
-        self.previous = previous
+        self.base = base
+        self.folder = f"{warehouse.root}/data/{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         self.written: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame) -> str:
@@ -88,15 +98,38 @@ class Staging:
         schema = schemas.WAREHOUSE_TABLES.get(name)
         if schema is not None:
             df = schemas.conform(df, schema)
-        path = f"{self.warehouse.root}/data/{self.version}/{name}"
+        path = f"{self.folder}/{name}"
         df.write.mode("overwrite").parquet(path)
         self.written[name] = path
         return path
 
     def commit(self) -> dict[str, str]:
-        """Make the written tables, plus the previous version's other tables, the newest version."""
-        manifest = {**self.previous, **self.written}
-        rows = [(self.version, name, path) for name, path in sorted(manifest.items())]
-        record = self.warehouse.spark.createDataFrame(rows, "version string, table_name string, path string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.warehouse.root}/_commits/{self.version}")
+        """Make the written tables, plus the base version's other tables, the newest version.
+
+        Raises :class:`CommitConflict` if the base is no longer the newest version.
+        """
+        number = self.base.number + 1
+        manifest = {**self.base.paths, **self.written}
+        rows = [(number, name, path) for name, path in sorted(manifest.items())]
+        spark = self.warehouse.spark
+        record = spark.createDataFrame(rows, "version long, table_name string, path string")
+        record.coalesce(1).write.json(f"{self.folder}/_commit")
+        _move_to_new(spark, f"{self.folder}/_commit", f"{self.warehouse.root}/_commits/{number:08d}")
         return manifest
+
+
+def _move_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, and fail if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(source), hadoop.Path(target)
+    target.getFileSystem(conf).mkdirs(target.getParent())
+    store = hadoop.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        store.rename(source, target, no_overwrite)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            raise CommitConflict(f"version {target.getName()} was committed by another load") from error
+        raise

@@ -4,12 +4,14 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators.joins import hot_key_join, hot_keys
 from ledgerline.sources import files
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.plans import jobs
+from ledgerline.sources.warehouse import CommitConflict, Warehouse
 
 
 def test_hot_key_join_matches_plain_join(spark):
@@ -40,6 +42,43 @@ def test_warehouse_versions_are_all_or_nothing(spark):
     assert wh.table("dim_customer").count() == 0
 
 
+def test_of_two_overlapping_loads_one_is_refused(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    one, two = wh.begin(), wh.begin()
+    one.write("a", spark.range(1))
+    two.write("b", spark.range(2))
+    two.commit()
+    with pytest.raises(CommitConflict):
+        one.commit()
+    assert set(wh.manifest()) == {"b"}
+    # Tables made from an older version are refused too, even if the load begins later.
+    read = wh.version()
+    third = wh.begin()
+    third.write("a", spark.range(3))
+    third.commit()
+    stale = wh.begin(read)
+    stale.write("b", spark.range(4))
+    with pytest.raises(CommitConflict):
+        stale.commit()
+    assert (wh.table("a").count(), wh.table("b").count()) == (3, 2)
+
+
+def test_score_feed_makes_a_new_version_and_can_be_applied_again(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    day, noon = datetime.date(2024, 3, 5), datetime.datetime(2024, 3, 6, 12)
+    rows = [(t, "C1", day, "Deposit", 5.0, "B1", 0, -1) for t in ("T1", "T2")]
+    staging = wh.begin()
+    staging.write("fact_transactions", spark.createDataFrame(rows, schemas.FACT_TRANSACTIONS))
+    staging.commit()
+    before = wh.version()
+    scores = [("T1", 1, "m2", noon), ("T1", 0, "m1", noon - datetime.timedelta(1)), ("T9", 1, "m1", noon)]
+    feed = spark.createDataFrame(scores, schemas.FRAUD_SCORES)
+    for _ in range(2):
+        fact = jobs.apply_score_feed(wh, feed)
+        assert {r.transaction_id: r.fraud_predicted for r in fact.collect()} == {"T1": 1, "T2": -1}
+    assert {r.fraud_predicted for r in before.table("fact_transactions").collect()} == {-1}
+
+
 def test_bound_parameters_match_literally(spark):
     root = tempfile.mkdtemp(prefix="wh-")
     wh = Warehouse(spark, root)
