@@ -2,7 +2,7 @@
 
 Transactions arrive as Parquet files, in any order.  Each micro-batch keeps the first copy of
 every row: it drops copies within the batch, and rows that an earlier batch has stored already.
-Copies share ``extracted_at``, so only stored rows of the batch's own extraction days are read,
+Copies share ``extracted_at``, so only stored rows from the batch's own range of times are read,
 and a file that comes months late is treated like any other.  First copies are tagged with the
 first transaction rule they fail and written to a folder named by the batch id.  A batch
 replayed after a restart overwrites its own folder, so nothing is lost or counted twice.  The
@@ -36,7 +36,6 @@ STORED = T.StructType(
         T.StructField("date_id", T.DateType()),
         T.StructField(quality.FAILED, T.StringType()),
         T.StructField("batch", T.LongType()),
-        T.StructField("extraction_day", T.DateType()),
     ]
 )
 
@@ -47,12 +46,12 @@ def _stored(spark: SparkSession, out: str) -> DataFrame:
 
 def _first_copies(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     """The distinct rows of ``batch`` that no earlier batch holds."""
-    day = F.col("extracted_at").cast("date")
-    rows = batch.dropDuplicates(schemas.TRANSACTION_COLUMNS).withColumn("extraction_day", day)
+    rows = batch.dropDuplicates(schemas.TRANSACTION_COLUMNS)
     if batch_id == 0:
         return rows
-    days = [r[0] for r in batch.select(day).distinct().collect()]  # one value a calendar day
-    here = F.col("extraction_day").isin([d for d in days if d is not None]) | F.col("extraction_day").isNull()
+    time = F.col("extracted_at")
+    first, last = batch.agg(F.min(time), F.max(time)).first()
+    here = time.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")) | time.isNull()
     earlier = _stored(batch.sparkSession, out).where((F.col("batch") < batch_id) & here)
     new, old = rows.alias("new"), earlier.alias("old")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in schemas.TRANSACTION_COLUMNS]
@@ -86,11 +85,8 @@ def run_transaction_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = _tag(_first_copies(batch, batch_id, out), known, hot_keys(batch, "customer_id"))
-        tagged = tagged.select(*schemas.TRANSACTION_COLUMNS, "date_id", quality.FAILED, "extraction_day")
-        # Few files a day, and large days in several.
-        tagged.hint("rebalance", "extraction_day").write.partitionBy("extraction_day").mode("overwrite").parquet(
-            f"{out}/tagged/batch={batch_id}"
-        )
+        tagged = tagged.select(*schemas.TRANSACTION_COLUMNS, "date_id", quality.FAILED)
+        tagged.write.mode("overwrite").parquet(f"{out}/tagged/batch={batch_id}")
         batch.agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
 
     source = spark.readStream.schema(schemas.RAW_TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch)
