@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import month_label
+from ledgerline.functions.dates import month_label, parse_date_text
 from ledgerline.functions.numbers import money_sum, money_sum_where, pct_half_up
 
 
@@ -165,3 +165,59 @@ def approx_amount_quantiles_by_type(fact: DataFrame, accuracy: int = 10_000) ->
         .orderBy(F.col("transaction_type").asc_nulls_last())
     )
 
+
+
+def branch_month_profile(fact: DataFrame) -> DataFrame:
+    """Per branch and month with fact rows: ``tx_count``, ``total_amount`` and ``fraud_rate_pct``.
+
+    The rate is the share of rows labelled as fraud.  A missing branch is a branch of its own.
+    """
+    return (
+        fact.groupBy("branch_id", month_label(F.year("date_id"), F.month("date_id")).alias("month_label"))
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            money_sum(F.col("amount")).alias("total_amount"),
+            F.count_if(F.col("fraud_label") == 1).alias("_fraud"),
+        )
+        .withColumn("fraud_rate_pct", pct_half_up(F.col("_fraud"), F.col("tx_count")))
+        .drop("_fraud")
+    )
+
+
+def late_arrivals(transactions: DataFrame) -> DataFrame:
+    """Raw rows per month of their date and days from that date to their extraction.
+
+    Rows without a valid date are counted together, with null month and days.
+    """
+    dated = transactions.select(parse_date_text(F.col("transaction_date")).alias("day"), "extracted_at")
+    known = F.col("day").isNotNull()
+    return dated.groupBy(
+        F.when(known, month_label(F.year("day"), F.month("day"))).alias("month_label"),
+        F.datediff(F.col("extracted_at").cast("date"), "day").alias("days_late"),
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def resend_corrections(transactions: DataFrame) -> DataFrame:
+    """Transactions whose versions differ in amount, with the first and the last amount.
+
+    Rows of one transaction with the same ``extracted_at`` are copies of one version.  NaN
+    counts as a missing amount, which differs from any number.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    versions = transactions.groupBy("transaction_id", "extracted_at").agg(F.first(amount).alias("amount"))
+    some_missing = F.col("_present").between(1, F.col("n_versions") - 1)
+    return (
+        versions.groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min_by("amount", "extracted_at").alias("first_amount"),
+            F.max_by("amount", "extracted_at").alias("last_amount"),
+            F.min("extracted_at").alias("first_extracted_at"),
+            F.max("extracted_at").alias("last_extracted_at"),
+            F.count("amount").alias("_present"),
+            F.min("amount").alias("_least"),
+            F.max("amount").alias("_most"),
+        )
+        .where((F.col("_least") < F.col("_most")) | some_missing)
+        .drop("_present", "_least", "_most")
+    )

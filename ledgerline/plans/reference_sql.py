@@ -385,6 +385,32 @@ TOP_BRANCHES = WAREHOUSE + f"""
 SELECT branch_id, count(*) AS tx_count, {money('amount')} AS total_volume
 FROM fact_transactions GROUP BY branch_id ORDER BY total_volume DESC, branch_id ASC NULLS LAST LIMIT 10"""
 
+BRANCH_MONTH_PROFILE = WAREHOUSE + f"""
+SELECT branch_id, printf('%04d-%02d', year(date_id), month(date_id)) AS month_label, count(*) AS tx_count,
+       {money('amount')} AS total_amount, {pct('count(*) FILTER (fraud_label = 1)', 'count(*)')} AS fraud_rate_pct
+FROM fact_transactions GROUP BY branch_id, month_label"""
+
+LATE_ARRIVAL_REPORT = WAREHOUSE + """
+SELECT printf('%04d-%02d', year(date_id), month(date_id)) AS month_label,
+       CAST(date_diff('day', date_id, CAST(extracted_at AS DATE)) AS INTEGER) AS days_late,
+       CAST(sum(copies) AS BIGINT) AS n_rows
+FROM t_parsed GROUP BY ALL"""
+
+RESEND_CORRECTIONS = """
+WITH versions AS (
+  SELECT DISTINCT transaction_id, extracted_at, CASE WHEN NOT isnan(amount) THEN amount END AS amount
+  FROM bank_transactions),
+placed AS (
+  SELECT *, first_value(amount) OVER w AS first_amount, last_value(amount) OVER w AS last_amount
+  FROM versions
+  WINDOW w AS (PARTITION BY transaction_id ORDER BY extracted_at
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT transaction_id, count(*) AS n_versions, any_value(first_amount) AS first_amount,
+       any_value(last_amount) AS last_amount, min(extracted_at) AS first_extracted_at,
+       max(extracted_at) AS last_extracted_at
+FROM placed GROUP BY transaction_id
+HAVING count(DISTINCT coalesce(CAST(amount AS VARCHAR), 'missing')) > 1"""
+
 CREDIT_DISTRIBUTION = with_ctes(CUSTOMER_TAGS) + """
 SELECT score_band, customer_count FROM (
   SELECT CASE WHEN credit_score BETWEEN 300 AND 499 THEN 'Poor (300–499)'
@@ -546,4 +572,7 @@ BY_JOB = {
     "govern_run": GOVERN_RUN,
     "report_refresh": REPORT_REFRESH,
     "warehouse_query_branch_month": WAREHOUSE_QUERY_BRANCH_MONTH,
+    "branch_month_profile": BRANCH_MONTH_PROFILE,
+    "late_arrival_report": LATE_ARRIVAL_REPORT,
+    "resend_corrections": RESEND_CORRECTIONS,
 }

@@ -206,6 +206,18 @@ def top_branches(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_branches(cleansed(spark, folder).fact, 10)
 
 
+def branch_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.branch_month_profile(cleansed(spark, folder).fact)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_arrivals(read_table(spark, folder, TRANSACTIONS))
+
+
+def resend_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.resend_corrections(read_table(spark, folder, TRANSACTIONS))
+
+
 def credit_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.credit_distribution(dim_customer(spark, folder))
 
