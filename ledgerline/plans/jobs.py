@@ -97,7 +97,7 @@ def govern(
 
     ``history`` is the run history to append to when the warehouse has none yet.  On a
     violation nothing is written to the warehouse and no audit row is added; the
-    violations are written to the run's report folder and returned.
+    violations and the rejected rows are written to the run's report folder.
     """
     c = cleanse(customers, transactions)
     folder = f"{warehouse.root}/runs/{run_id}"
@@ -117,6 +117,8 @@ def govern(
         load_star(warehouse, c.dim_customer, c.fact, {"governance_audit": new_history, **quarantine}, snap)
     except ConstraintViolation as failure:
         write_json_records(failure.violations, f"{folder}/violations")
+        for name, rows in quarantine.items():
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}")
         return GovernResult(False, None, failure.violations, folder)
     written = warehouse.table("governance_audit").where(F.col("run_id") == F.lit(run_id))
     return GovernResult(True, written, spark.createDataFrame([], "table_name string, key_value string, violation string, n_rows bigint"), folder)
@@ -142,7 +144,7 @@ def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None
 
     Fact rows outside the model keep -1.  The new fact is committed as a new version; the
     metrics report (split, accuracy, precision, recall, F1, confusion, importances) is
-    written as JSON when ``metrics_folder`` is given.
+    written as JSON before that, when ``metrics_folder`` is given.
     """
     snap = warehouse.version()
     fact = snap.table("fact_transactions")
@@ -166,12 +168,12 @@ def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None
     staging = warehouse.begin(snap)
     staging.write("fact_transactions", new_fact)
     staging.write("model_scores", result.predictions)
-    staging.commit()
     if metrics_folder:
         write_json_records(result.split_summary, f"{metrics_folder}/split_summary")
         write_json_records(result.metrics, f"{metrics_folder}/metrics")
         write_json_records(result.confusion, f"{metrics_folder}/confusion_matrix")
         write_json_records(result.importance, f"{metrics_folder}/feature_importance")
+    staging.commit()
     return result
 
 

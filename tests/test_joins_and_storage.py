@@ -123,3 +123,19 @@ def test_csv_keeps_line_breaks_edge_spaces_and_quotes(spark):
     files.write_csv(df, path)
     back = {r.customer_id: r.name for r in files.read_csv(spark, path, df.schema).collect()}
     assert back == {str(k): n for k, n in enumerate(names)}
+
+
+def test_refused_load_leaves_its_rejected_rows_and_no_tables(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    # Made up for the test: one customer id with two cities, and one customer who is too young.
+    people = [("C1", "A", 30, "X"), ("C1", "A", 30, "Y"), ("C2", "B", 17, "X")]
+    customers = spark.createDataFrame([(*p, "Loan", 5, 700, "B1") for p in people], schemas.RAW_CUSTOMERS)
+    noon = datetime.datetime(2024, 3, 6, 12)
+    rows = [(f"T{k}", "C1", "2024-03-05", "Deposit", a, "B1", 0, noon) for k, a in enumerate((5.0, -1.0))]
+    transactions = spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS)
+    history = spark.createDataFrame([], schemas.GOVERNANCE_AUDIT)
+    run_ts = F.lit(noon).cast("timestamp_ntz")
+    result = jobs.govern(spark, wh, customers, transactions, history, 1, run_ts)
+    assert not result.ok and wh.manifest() == {}
+    assert [r.customer_id for r in spark.read.parquet(f"{result.report_folder}/quarantine_customers").collect()] == ["C2"]
+    assert [r.transaction_id for r in spark.read.parquet(f"{result.report_folder}/quarantine_transactions").collect()] == ["T1"]
