@@ -64,7 +64,8 @@ def hot_key_join(
     Each left row of a hot key gets a salt from its row hash; the right rows of hot keys
     (at most ``max_hot_keys`` keys) are repeated once per salt.  One shuffle join on
     ``(key, salt)`` then sends a hot key's rows to ``salt_buckets`` tasks, reads each side
-    once, and gives exactly the rows of the plain join.
+    once, and gives exactly the rows of the plain join.  In a left join, rows without a key
+    match nothing but stay, so they get a salt too.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -73,9 +74,9 @@ def hot_key_join(
     columns = list(left.columns)
     if how != "left_semi":
         columns += [c for c in right.columns if c != key]
-    if not keys:
+    if not keys and how != "left":
         return left.join(right, key, how).select(*columns)
-    hot_left = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    hot_left = F.col(key).isNull() | F.col(key).isin(keys)
     salted_left = left.withColumn(
         "_salt", F.when(hot_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))).otherwise(0)
     )

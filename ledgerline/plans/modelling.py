@@ -31,6 +31,17 @@ class ModelRows:
         return self.rows.where(F.col("split") == "test")
 
 
+def join_rows(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None) -> DataFrame:
+    """The star join, without rows whose account age is unknown."""
+    return model.model_rows(star.feature_join(fact, dim_customer, dim_date, hot=hot))
+
+
+def fit_codes(rows: DataFrame) -> DataFrame:
+    """The code table of the categories in ``rows``, which are read once."""
+    categories = list(model.CATEGORICAL)
+    return cut_lineage(model.fit_label_codes(cut_lineage(rows.select(*categories).distinct()), categories))
+
+
 def prepare(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None, seed: int = SPLIT_SEED) -> ModelRows:
     """Star-join, keep rows with a known account age, encode, and split 80/20 by class.
 
@@ -39,9 +50,8 @@ def prepare(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot:
     the train side many times, so later plans start from files instead of re-planning (and,
     after a lost executor, recomputing) the whole star join.
     """
-    joined = star.feature_join(fact, dim_customer, dim_date, hot=hot)
-    rows = cut_lineage(model.model_rows(joined))
-    codes = cut_lineage(model.fit_label_codes(rows, list(model.CATEGORICAL)))
+    rows = cut_lineage(join_rows(fact, dim_customer, dim_date, hot))
+    codes = fit_codes(rows)
     encoded = cut_lineage(model.encode(rows, codes))
     split = cut_lineage(sampling.stratified_split(encoded, "fraud_label", 0.2, seed))
     return ModelRows(split, codes)

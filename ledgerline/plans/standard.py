@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import audit, injection, labelling, model, predictions, profiling, quality, reports, sampling, star
 from ledgerline.plans import jobs, modelling
-from ledgerline.session import run_folder
+from ledgerline.session import cut_lineage, run_folder
 from ledgerline.sources import files
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.plans.cleanse import Cleansed, cleanse
@@ -306,17 +306,24 @@ def model_rows(spark: SparkSession, folder: str) -> modelling.ModelRows:
     return modelling.prepare(c.fact, c.dim_customer, c.dim_date, hot=c.hot_customers)
 
 
+def joined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    c = cleansed(spark, folder)
+    return modelling.join_rows(c.fact, c.dim_customer, c.dim_date, hot=c.hot_customers)
+
+
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = model_rows(spark, folder)
-    return model.codes_in_use(prepared.rows, prepared.codes, list(model.CATEGORICAL))
+    categories = list(model.CATEGORICAL)
+    seen = cut_lineage(joined_rows(spark, folder).select(*categories).distinct())
+    return model.codes_in_use(seen, model.fit_label_codes(seen, categories), categories)
 
 
 def high_amount_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return model_rows(spark, folder).rows.select("transaction_id", "amount", "is_high_amount")
+    return model.high_amount_flag(joined_rows(spark, folder)).select("transaction_id", "amount", "is_high_amount")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    return model.features_array(model_rows(spark, folder).rows)
+    rows = cut_lineage(joined_rows(spark, folder))
+    return model.features_array(model.encode(rows, modelling.fit_codes(rows)))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

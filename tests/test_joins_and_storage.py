@@ -27,6 +27,22 @@ def test_hot_key_join_matches_plain_join(spark):
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
+def test_left_join_spreads_rows_without_a_key(spark):
+    left = spark.range(1000).select(F.when(F.col("id") % 10 == 0, F.lit("K")).alias("k"), "id")
+    right = spark.createDataFrame([("K", 1), (None, 2)], "k string, v int")
+    joined = hot_key_join(left, right.hint("merge"), "k", "left", keys=[])
+    rows = joined.collect()
+    assert len(rows) == 1000
+    assert {(r.k, r.v) for r in rows} == {("K", 1), (None, None)}
+    tasks = joined.where("k is null").select(F.spark_partition_id().alias("task")).distinct()
+    with_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small partitions are merged
+    try:
+        assert tasks.count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", with_aqe)
+
+
 def test_warehouse_versions_are_all_or_nothing(spark):
     root = tempfile.mkdtemp(prefix="wh-")
     wh = Warehouse(spark, root)

@@ -5,8 +5,6 @@ import pytest
 import oracle
 from ledgerline.plans import reference_sql, standard
 
-SLOW = {"label_encode", "high_amount_flag", "assemble_features", "split_summary", "balanced_class_weights"}
-
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
 def test_job_matches_reference_sql(spark, name):
