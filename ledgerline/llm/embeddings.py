@@ -1,12 +1,12 @@
 """Near-duplicate embeddings: small-world graphs per shard, exact links, and their components.
 
-1. Vectors are dealt into shards, and a task builds a navigable small-world graph of each.  The
-   beam of its searches is doubled until they find nearly all of a sample from as far away as a
-   link can be.
-2. Every vector searches every shard, in blocks.  Pairs whose cosine in double precision
-   reaches the limit are links, and links make components.
-3. Within a component, all pairs are compared in blocks of bounded size.  That counts the links
-   of every vector exactly, also in groups larger than a beam.
+1. Equal vectors are folded into one, with a count.  The distinct ones are dealt into shards, and
+   a task builds a navigable small-world graph of each.  The beam of its searches is doubled
+   until they find nearly all partners of a sample.
+2. Every vector searches every shard, in blocks, and widens its beam until its last hit is too
+   far away for a link.  What is tied by hits makes a family.
+3. Within a family, all pairs are compared in double precision, in blocks of bounded size.  Pairs
+   whose cosine reaches the limit are links; they are counted exactly and make the components.
 """
 
 from __future__ import annotations
@@ -54,20 +54,36 @@ def _graph(limit: float):
     return run
 
 
+def _tied(low: np.ndarray, others: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest numbers that the rows and columns of ``hits`` reach, from those they have."""
+    most = np.iinfo(np.int64).max
+    while True:
+        lower = np.minimum(low, np.where(hits, others, most).min(1, initial=most))
+        beyond = np.minimum(others, np.where(hits, lower[:, None], most).min(0, initial=most))
+        if (lower == low).all() and (beyond == others).all():
+            return low, others
+        low, others = lower, beyond
+
+
 def _searched(limit: float):
+    """Ties between vectors that hits connect: few for each vector, however many hits it has."""
+
     def run(queries: pa.Table, graphs: pa.Table) -> pa.Table:
         a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         if queries.num_rows and graphs.num_rows:
             held = graphs.to_pylist()[0]
             graph, ids = SmallWorld.from_bytes(held["graph"]), np.frombuffer(held["ids"], np.int64)
             own, vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
-            for start in range(0, len(own), 1024):
-                place, near = graph.nearest(vectors[start : start + 1024], held["beam"])
-                row, column = np.nonzero((near > limit - 1e-3) & (place >= 0))
-                one, two = own[start + row], ids[place[row, column]]
-                other = one != two
-                a.append(one[other])
-                b.append(two[other])
+            reached = ids.copy()
+            for start in range(0, len(own), 256):
+                some = own[start : start + 256]
+                hits = graph.within(vectors[start : start + 256], held["beam"], limit - 1e-3)
+                places = np.flatnonzero(hits.any(0))
+                low, lower = _tied(some, reached[places], hits[:, places])
+                new = lower < reached[places]
+                a += [some[low != some], ids[places[new]]]
+                b += [low[low != some], lower[new]]
+                reached[places] = lower
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
@@ -79,6 +95,7 @@ def _counted(limit: float):
 
     def run(group: pa.Table) -> pa.Table:
         ids, vectors, mine = group["vec_id"].to_numpy(), _matrix(group["vector"]), group["mine"].to_numpy()
+        copies = group["copies"].to_numpy()
         linked = vectors @ vectors.T >= limit
         np.fill_diagonal(linked, False)
         across = mine[:, None] != mine[None, :] if group["one"][0] != group["two"][0] else True
@@ -86,7 +103,7 @@ def _counted(limit: float):
             {
                 "vec_id": pa.array(ids, pa.int64()),
                 "low": pa.array(smallest_reached(ids, linked)),
-                "n": pa.array((linked & across).sum(1), pa.int64()),
+                "n": pa.array((linked & across) @ copies, pa.int64()),
             }
         )
 
@@ -106,9 +123,12 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     """
     numbers = F.col("vector")
     odd = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    source = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    usable = source.where(
-        numbers.isNotNull() & (F.size(numbers) > 0) & ~odd & F.exists(numbers, lambda x: x != 0) & F.col("vec_id").isNotNull()
+    vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    sound = (F.size(numbers) > 0) & ~odd & F.exists(numbers, lambda x: x != 0) & F.col("vec_id").isNotNull()
+    source = vectors.withColumn("vector", F.when(sound, numbers))
+    usable = stored(
+        source.where(numbers.isNotNull()).groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+        "distinct-vectors",
     )
     total = usable.count()
     shards = max(1, -(-total // SHARD))
@@ -129,7 +149,7 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         .applyInArrow(_searched(cosine), "a long, b long")
     )
     loose = components(links).select(F.col("node").alias("vec_id"), F.col("component").alias("family"))
-    members = usable.select("vec_id", "vector").join(loose, "vec_id")
+    members = usable.select("vec_id", "vector", "copies").join(loose, "vec_id")
     counted = stored(
         block_pairs(members, "family", "vec_id", 256, 1024)
         .groupBy("family", "one", "two")
@@ -137,11 +157,18 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
         "vector-links",
     )
     groups = components(counted.select("vec_id", "low")).select(F.col("node").alias("linked_id"), "component")
-    numbers = counted.groupBy(F.col("vec_id").alias("counted_id")).agg(F.sum("n").alias("n"))
-    return (
-        embeddings.select("vec_id")
-        .join(numbers, F.col("vec_id") == F.col("counted_id"), "left")
+    partners = counted.groupBy(F.col("vec_id").alias("counted_id")).agg(F.sum("n").alias("n"))
+    found = (
+        usable.join(partners, F.col("vec_id") == F.col("counted_id"), "left")
         .join(groups, F.col("vec_id") == F.col("linked_id"), "left")
+        .select(
+            "vector",
+            (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"),
+            F.coalesce("component", "vec_id").alias("component"),
+        )
+    )
+    return (
+        source.join(found, "vector", "left")
         .select(
             "vec_id",
             F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),

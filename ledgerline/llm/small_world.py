@@ -21,6 +21,8 @@ INSERTS = 1024
 SEARCHES = 256
 #: Beam entries whose links are followed in one step.
 FOLLOWED = 4
+#: A search with a wider beam takes longer than a comparison with all vectors.
+WIDEST = 256
 
 
 class Level:
@@ -148,15 +150,47 @@ class SmallWorld:
             parts.append((ids, near))
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
+    def within(self, queries: np.ndarray, beam: int, cosine: float) -> np.ndarray:
+        """A row for each query, true for the vectors found at ``cosine`` or nearer.
+
+        While all of a query's beam is that near, more may lie behind it, so the query searches
+        again with twice the beam, and at last is compared with all vectors.
+        """
+        found = np.zeros((len(queries), len(self.vectors)), bool)
+        left = np.arange(len(queries))
+        while len(left) and beam <= WIDEST and beam < len(self.vectors):
+            ids, near = self.nearest(queries[left], beam)
+            hit = (near >= cosine) & (ids >= 0)
+            row, column = np.nonzero(hit)
+            found[left[row], ids[row, column]] = True
+            left = left[hit.all(1)]
+            beam *= 2
+        for start in range(0, len(left), SEARCHES):
+            some = left[start : start + SEARCHES]
+            found[some] = queries[some].astype(np.float32) @ self.vectors.T >= cosine
+        return found
+
     def recall(self, beam: int, cosine: float, sample: int = 512) -> float:
-        """The share of sampled vectors that are found from a point at ``cosine`` to them."""
+        """The share of partners that searches find, compared with all vectors.
+
+        Searches start from sampled vectors, and from points that lie at ``cosine`` to them; the
+        lower share of the two counts.
+        """
         picked = np.linspace(0, len(self.vectors) - 1, min(sample, len(self.vectors))).astype(int)
         vectors = self.vectors[picked]
         aside = np.random.default_rng(len(picked)).normal(size=vectors.shape)
         aside -= (aside * vectors).sum(1, keepdims=True) * vectors
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
-        _, near = self.nearest(cosine * vectors + np.sqrt(1 - cosine**2) * aside, beam)
-        return float((near[:, 0] >= cosine - 1e-3).mean())
+        shares = [1.0]
+        for points in (vectors, cosine * vectors + np.sqrt(1 - cosine**2) * aside):
+            partners = points.astype(np.float32) @ self.vectors.T >= cosine - 1e-3
+            if points is vectors:
+                partners[np.arange(len(picked)), picked] = False
+            count = partners.sum(1)
+            found = (self.within(points, beam, cosine - 1e-3) & partners).sum(1)
+            if count.any():
+                shares.append(float((found[count > 0] / count[count > 0]).mean()))
+        return min(shares)
 
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
