@@ -5,7 +5,8 @@ keyword.  Most rules come from combining a license name with a way of stating it
 looked up first, all at once, and a rule's expression runs only on texts that hold its keyword.
 
 Where findings overlap, the one of higher priority stays, then the longer one; a finding that
-lies inside a kept one, or crosses one, is dropped.  Findings of the plain phrases always stay.
+lies inside a kept one, or crosses one, is dropped.  Findings of the plain phrases always stay,
+and so does a longer finding around one that names another license.
 """
 
 from __future__ import annotations
@@ -31,11 +32,15 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Label, keyword, and names as expressions over lower-case words with one blank between them.
 NAMES = [
-    ("mit", "mit", r"(?:mit|expat)(?: x11)? licen[sc]e"),
+    ("mit", "mit", r"mit(?: x11)? licen[sc]e"),
+    ("mit", "expat", r"expat licen[sc]e"),
     ("apache-2", "apache", r"apache(?: software)? licen[sc]e(?: v(?:ersion)?)? ?2(?: 0)?"),
+    ("apache-2", "apache", r"apache (?:v(?:ersion)? ?)?2(?: 0)? licen[sc]e"),
     ("apache-1", "apache", r"apache(?: software)? licen[sc]e(?: v(?:ersion)?)? ?1(?: [01])?"),
     ("bsd-2", "bsd", r"(?:simplified|2 clause|freebsd) bsd licen[sc]e"),
+    ("bsd-2", "bsd", r"bsd 2 clause(?: licen[sc]e)?"),
     ("bsd-3", "bsd", r"(?:modified|revised|new|3 clause) bsd licen[sc]e"),
+    ("bsd-3", "bsd", r"bsd 3 clause(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
@@ -45,6 +50,10 @@ NAMES = [
     ("gpl-2", "gnu", r"gnu general public licen[sc]e(?: v(?:ersion)?)? ?2"),
     ("gpl-3", "gnu", r"gnu general public licen[sc]e(?: v(?:ersion)?)? ?3"),
     ("gpl", "gnu", r"gnu general public licen[sc]e"),
+    ("gpl-2", "gnu", r"version 2(?: 0)? of the gnu general public licen[sc]e"),
+    ("gpl-3", "gnu", r"version 3(?: 0)? of the gnu general public licen[sc]e"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl (?:v(?:ersion)? ?)?2(?: 0)?"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl (?:v(?:ersion)? ?)?3(?: 0)?"),
     ("gpl-2", "gplv2", r"(?:gnu )?gplv2"),
     ("gpl-3", "gplv3", r"(?:gnu )?gplv3"),
     ("lgpl-2", "gnu", r"gnu (?:lesser|library) general public licen[sc]e(?: v(?:ersion)?)? ?2(?: [01])?"),
@@ -79,9 +88,53 @@ NAMES = [
     ("public-domain", "domain", r"public domain"),
 ]
 
+#: Label and SPDX identifiers, in the same form.
+IDENTIFIERS = [
+    ("mit", r"mit"),
+    ("apache-2", r"apache 2 0"),
+    ("apache-1", r"apache 1 [01]"),
+    ("bsd-2", r"bsd 2 clause"),
+    ("bsd-3", r"bsd 3 clause"),
+    ("bsd", r"(?:0bsd|bsd 4 clause)"),
+    ("isc", r"isc"),
+    ("zlib", r"zlib"),
+    ("boost-1", r"bsl 1 0"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"wtfpl"),
+    ("gpl", r"gpl 1 0(?: only| or later)?"),
+    ("gpl-2", r"gpl 2 0(?: only| or later)?"),
+    ("gpl-3", r"gpl 3 0(?: only| or later)?"),
+    ("lgpl-2", r"lgpl 2 [01](?: only| or later)?"),
+    ("lgpl-3", r"lgpl 3 0(?: only| or later)?"),
+    ("agpl-3", r"agpl 3 0(?: only| or later)?"),
+    ("gfdl", r"gfdl 1 [1-3](?: only| or later)?"),
+    ("mpl-1", r"mpl 1 [01]"),
+    ("mpl-2", r"mpl 2 0"),
+    ("epl-1", r"epl 1 0"),
+    ("epl-2", r"epl 2 0"),
+    ("cddl", r"cddl 1 [01]"),
+    ("eupl", r"eupl 1 [0-2]"),
+    ("artistic", r"artistic 1 0"),
+    ("artistic-2", r"artistic 2 0"),
+    ("psf", r"(?:psf|python) 2 0"),
+    ("ofl", r"ofl 1 [01]"),
+    ("odbl", r"odbl 1 0"),
+    ("cc0", r"cc0 1 0"),
+    ("cc-by-nc-nd", r"cc by nc nd [1-4] [05]"),
+    ("cc-by-nc-sa", r"cc by nc sa [1-4] [05]"),
+    ("cc-by-nc", r"cc by nc [1-4] [05]"),
+    ("cc-by-nd", r"cc by nd [1-4] [05]"),
+    ("cc-by-sa", r"cc by sa [1-4] [05]"),
+    ("cc-by", r"cc by [1-4] [05]"),
+]
+#: What comes before an identifier: the tag, and other licenses that it is combined with.
+TAG = (
+    r"spdx license identifier (?:(?:" + "|".join(words for _, words in IDENTIFIERS) + ")"
+    r"(?: with (?:linux syscall note|[a-z0-9]+ exception(?: [0-9] [0-9])?))? (?:or|and) )*"
+)
+
 #: Priority, weight, and how a license is stated around its name.
 STATEMENTS = [
-    (60, 1.0, r"spdx license identifier {}"),
     (50, 1.0, r"(?:re)?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}"),
     (40, 0.9, r"(?:under|subject to|governed by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}"),
     (30, 0.7, r"(?:copy of|see|read) the {}"),
@@ -117,6 +170,7 @@ def rules() -> tuple[Rule, ...]:
     found = [_rule(label, phrase.split()[-2], 100, 1.0, phrase, True) for phrase, label in PHRASES.items()]
     for priority, weight, statement in STATEMENTS:
         found += [_rule(label, key, priority, weight, statement.format(name)) for label, key, name in NAMES]
+    found += [_rule(label, "spdx", 60, 1.0, f"{TAG}(?P<name>{words})") for label, words in IDENTIFIERS]
     found += [_rule(label, key, 20, weight, words) for label, key, weight, words in NOTICES]
     return tuple(sorted(found, key=lambda r: -r.priority))
 
@@ -134,18 +188,23 @@ def findings(words: str, keywords: set[str]) -> list[tuple[Rule, int, int]]:
     """What the rules find in ``words``, lower case with single blanks, and where, after
     overlaps are resolved."""
     found = [
-        (rule, match.start(), match.end())
+        (rule, *match.span(match.lastgroup or 0))
         for rule in rules()
         if rule.keyword in keywords
         for match in rule.pattern.finditer(words)
     ]
     found.sort(key=lambda f: (-f[0].priority, f[1] - f[2], f[1]))
     kept: list[tuple[Rule, int, int]] = []
-    taken = np.zeros(len(words) if len(found) > 1 else 0, bool)
+    taken = np.zeros(len(words) + 2 if len(found) > 1 else 0, np.int8)  # from one place before the text
+    phrases = {label: k for k, label in enumerate(PHRASES.values(), 2)}
     for rule, start, end in found:
-        if rule.base or not taken[start:end].any():
+        inside = taken[start + 1 : end + 1]
+        free = not inside.any() or not (
+            taken[start : start + 1].any() or taken[end + 1 : end + 2].any() or np.isin(inside, [1, phrases.get(rule.label, 1)]).any()
+        )
+        if rule.base or free:
             kept.append((rule, start, end))
-            taken[start:end] = True
+            taken[start + 1 : end + 1] = phrases[rule.label] if rule.base else 1
     return kept
 
 
