@@ -46,14 +46,17 @@ def _by_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def templates(paths: DataFrame, levels: int, most: int) -> DataFrame:
-    """Add ``template`` to rows with ``host`` and ``segments``, level by level from the root."""
-    tree = paths.withColumn("template", F.lit(""))
-    for level in range(levels):
+def templates(paths: DataFrame, most: int) -> DataFrame:
+    """Add ``template`` and ``parent`` to rows with ``host`` and ``segments``, level by level from
+    the root until no path has a further segment."""
+    tree = paths.withColumns({"template": F.lit(""), "parent": F.lit("")})
+    depth = tree.agg(F.max(F.size("segments"))).first()[0] or 0
+    done = tree.where(F.size("segments") == 0)
+    for level in range(depth):
+        tree = tree.where(F.size("segments") > level)
         segment = F.get("segments", F.lit(level))
         wide = (
-            tree.where(segment.isNotNull())
-            .select("host", "template", segment.alias("segment"))
+            tree.select("host", "template", segment.alias("segment"))
             .distinct()
             .groupBy(F.col("host").alias("wide_host"), F.col("template").alias("wide_template"))
             .agg(F.count("*").alias("children"))
@@ -61,15 +64,15 @@ def templates(paths: DataFrame, levels: int, most: int) -> DataFrame:
         )
         here = (F.col("host") == F.col("wide_host")) & (F.col("template") == F.col("wide_template"))
         name = F.when(F.col("children").isNotNull(), F.lit("*")).otherwise(segment)
-        step = F.when(segment.isNotNull(), F.concat(F.lit("/"), name)).otherwise(F.lit(""))
         tree = stored(
             tree.join(wide, here, "left")
-            .withColumn("parent", F.when(segment.isNotNull(), F.col("template")).otherwise(F.col("parent")) if level else F.col("template"))
-            .withColumn("template", F.concat("template", step))
+            .withColumn("parent", F.col("template"))
+            .withColumn("template", F.concat("template", F.lit("/"), name))
             .drop("wide_host", "wide_template", "children"),
             "url-templates",
         )
-    return tree
+        done = done.unionByName(tree.where(F.size("segments") == level + 1))
+    return done
 
 
 def purity(tree: DataFrame, strength: float) -> DataFrame:
@@ -100,7 +103,6 @@ def judge_urls(
     bad_words: Sequence[str] = BAD_WORDS,
     limit: float = 0.4,
     strength: float = 4.0,
-    levels: int = 3,
     most: int = 32,
 ) -> DataFrame:
     """Allow or block every url.
@@ -109,9 +111,8 @@ def judge_urls(
     row: ``page_id``, ``host``, ``path``, ``rule`` (the longest one that fits, else null),
     ``verdict`` (``allow`` or ``block``), ``template`` and ``purity``.
 
-    Urls that a rule decides are labelled by it, all others by ``bad_words``.  Templates have
-    ``levels`` segments; what lies deeper shares one wildcard.  ``most`` is the number of
-    segments in one place above which they vary.  ``strength`` is the number of urls, half of
+    Urls that a rule decides are labelled by it, all others by ``bad_words``.  Templates are as
+    deep as their paths.  ``most`` is the number of segments in one place above which they vary.  ``strength`` is the number of urls, half of
     them good, that smoothing adds.  A missing url, or one without ``://``, has an empty host
     and path; such rows share a template and are judged like others.
     """
@@ -123,12 +124,12 @@ def judge_urls(
         .withColumn("is_bad", F.coalesce(F.col("found.verdict") == "block", F.col("named_bad")).cast("int"))
     )
     segments = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "#"), "/"), lambda s: s != "")
-    deep = F.when(F.size(segments) > levels, F.concat(F.slice(segments, 1, levels - 1), F.array(F.lit("**"))))
-    judged = judged.withColumn("segments", deep.otherwise(segments))
-    shapes = judged.groupBy("host", "segments").agg(
-        F.sum("is_bad").alias("bad"), F.sum(1 - F.col("is_bad")).alias("good")
+    judged = judged.withColumn("segments", segments)
+    shapes = stored(
+        judged.groupBy("host", "segments").agg(F.sum("is_bad").alias("bad"), F.sum(1 - F.col("is_bad")).alias("good")),
+        "url-shapes",
     )
-    tree = templates(shapes, levels, most)
+    tree = templates(shapes, most)
     rated = tree.join(
         purity(tree, strength), (F.col("host") == F.col("of_host")) & (F.col("template") == F.col("of_template"))
     ).select(F.col("host").alias("of_host"), F.col("segments").alias("of_segments"), "template", "purity")
