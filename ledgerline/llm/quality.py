@@ -5,7 +5,9 @@ a few dozen signs: small letters stay apart, capitals, digits and marks share si
 are at most ``SIGNS ** ORDER`` n-grams, however much text is counted: the counts are summed in
 shards over all trusted text, and the finished table is small enough to be sent to every task.
 
-Perplexity limits are quantiles of the trusted texts, one pair for each language.
+Perplexity limits are quantiles of the trusted texts, one pair for each language.  The fewer texts
+a language has, the more its limits follow those of all texts, taken as multiples of the typical
+perplexity of their language.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ SIGNS = 40
 #: A text counts as if it had so many more characters of typical perplexity; without this, texts
 #: of a few words would often look odd by chance.
 TYPICAL = 100
-#: Trusted texts that a language needs for limits of its own.
-ENOUGH = 200
+#: Trusted texts with which a language's own quantiles count half.
+HALFWAY = 200
 
 
 def _signs() -> np.ndarray:
@@ -128,7 +130,7 @@ def judge(
     ``trusted_ids`` has the ``doc_id`` of the documents whose text is trusted; all of it is
     counted.  A document is good if its perplexity lies between the quantiles ``low`` and
     ``high`` of the trusted texts of its language, widened by the share ``margin``, as texts that
-    the model has not seen read a little worse.  A missing language, or one with few trusted
+    the model has not seen read a little worse.  A missing language, or one without trusted
     texts, uses those of all trusted texts.  Missing and empty texts count as typical and are
     good.  Without any trusted text every document is good.
     """
@@ -141,8 +143,14 @@ def judge(
     between = F.percentile_approx(value, [low, high], 20_000)
     overall = scored.agg(between).first()[0] or [0.0, float("inf")]
     by_language = scored.where("lang is not null").groupBy(F.col("lang").alias("_of_lang"))
-    limits = by_language.agg(F.count("*").alias("_texts"), between.alias("_limits")).where(F.col("_texts") >= ENOUGH)
-    limits = sent_if_small(stored(limits.drop("_texts"), "perplexity-limits"))
+    middle = F.percentile_approx(value, 0.5, 20_000)
+    languages = by_language.agg(F.count("*").alias("_texts"), middle.alias("_middle"), between.alias("_own"))
+    languages = sent_if_small(stored(languages, "perplexity-limits"))
+    multiples = scored.join(languages, F.col("lang") == F.col("_of_lang")).select(F.col(value) / F.col("_middle"))
+    multiples = multiples.toDF(value).agg(between).first()[0] or [1.0, 1.0]
+    share = F.col("_texts") / (F.col("_texts") + HALFWAY)
+    blended = [share * F.col("_own")[k] + (1 - share) * F.col("_middle") * x for k, x in enumerate(multiples)]
+    limits = languages.select("_of_lang", F.array(*blended).alias("_limits"))
     chosen = F.coalesce("_limits", F.array(*map(F.lit, overall)))
     return (
         perplexity(documents, model, value)
