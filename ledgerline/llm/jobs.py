@@ -6,24 +6,28 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    clusters,
     embeddings,
     fingerprints,
     html,
     licenses,
     mixing,
     near_duplicates,
+    periodic_runs,
     quality,
+    repeated_lines,
     tokens,
     toxicity,
     urls,
 )
-from ledgerline.llm.tables import read
+from ledgerline.llm.tables import read, stored
 
 #: Texts that score at least this are toxic.
 TOXIC = 0.7
@@ -90,3 +94,52 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of all sources, half as large again."""
     return mixing.mix(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its cluster, its squared distance to the centroid, and how tight clusters are."""
+    assigned, centroids = clusters.cluster_vectors(read(spark, folder, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids.tolist())]
+    named = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    # Distances fit 64 bits each; where their sum does not, it is left out.
+    sums = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(20,0)")).alias("sum"))
+    total = Window.partitionBy()
+    inertia = sums.select(
+        "cluster", F.col("sum").try_cast("long").alias("cluster_inertia"), F.sum("sum").over(total).try_cast("long").alias("inertia")
+    )
+    return (
+        assigned.join(F.broadcast(inertia), "cluster")
+        .join(F.broadcast(named), "cluster")
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    )
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """The runs of every text, its strongest run, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+
+    def stronger(a, b):
+        more = a["length"] * b["period"] - b["length"] * a["period"]
+        order = F.when(more != 0, -F.signum(more))
+        order = order.when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+        return order.otherwise(F.signum(a["period"] - b["period"])).cast("int")
+
+    best = F.get(F.array_sort("runs", stronger), 0)
+    line = lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col("best")[c].alias(c) for c in ("start", "length", "period")),
+        F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped from every document because a later one holds them too, and what is left."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
