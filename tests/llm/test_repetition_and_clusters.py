@@ -22,8 +22,7 @@ def plain_runs(words):
             while last < len(words) and words[last] == words[last - period]:
                 last += 1
             start, length = place - period, last - place + period
-            smaller = any(all(words[k] == words[k - p] for k in range(start + p, last)) for p in range(1, period))
-            if length >= max(6, 4 * period) and not smaller:
+            if length >= max(6, 4 * period) and not any(words[start + p : last] == words[start : last - p] for p in range(1, period)):
                 found.add((start, length, period))
             place = last + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
