@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text as T
-from ledgerline.llm.tables import sent_if_small, stored
+from ledgerline.llm.tables import return_memory, sent_if_small, stored
 
 ORDER = 4
 SIGNS = 40
@@ -97,7 +97,10 @@ def fit(trusted: DataFrame) -> tuple[np.ndarray, float]:
     counts = np.zeros(SIGNS**ORDER, np.int64)
     counts[counted["gram"].to_numpy(np.int64)] = counted["count"].to_numpy(np.int64)
     table = kneser_ney(counts)
-    return table, float((counts * table).sum() / max(counts.sum(), 1))
+    typical = float((counts * table).sum() / max(counts.sum(), 1))
+    del counted, counts
+    return_memory()
+    return table, typical
 
 
 def perplexity(documents: DataFrame, model: tuple[np.ndarray, float], name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import stored
+from ledgerline.operators.joins import hot_key_join
 
 #: Places in each filter; a power of two.  The second filter is sent to every task, as bits.
 PLACES = 1 << 26
@@ -176,7 +177,7 @@ def drop_repeated_lines(
         .where(F.col("holders") >= documents_at_least)
         .select("digest", "keeper")
     )
-    gone = found.join(repeated, "digest").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    gone = hot_key_join(found, repeated, "digest").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     drops = gone.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("digest").alias("_drop"))
     drops = stored(drops, "dropped-lines")
     if (drops.agg(F.sum(F.size("_drop"))).first()[0] or 0) <= SENT:

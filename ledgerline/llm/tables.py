@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +31,15 @@ def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """``df``, a stored table of a few numbers a row, marked for broadcast if it has at most
     ``rows`` rows.  A join with a larger one moves both sides."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def return_memory() -> None:
+    """Give memory that is no longer used back to the system, after a model was fitted.
+
+    The driver's process would else keep it for as long as the session lasts.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

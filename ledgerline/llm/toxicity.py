@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text as T
+from ledgerline.llm.tables import return_memory
 
 BITS = 18
 LENGTHS = (3, 4, 5)
@@ -58,10 +59,10 @@ def subwords(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(buckets), text[np.concatenate(owners)]
 
 
-def _pieces_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pieces_of(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct buckets of each text, their shares, and where those of each text start."""
     buckets, shares, sizes = [np.empty(0, np.int32)], [np.empty((0, 1), np.float32)], [[0]]
-    for piece in T.pieces(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}), "text"):
+    for piece in (piece for batch in texts.to_batches() for piece in T.pieces(batch, "text")):
         bucket, text = subwords(*T.utf8(piece.column("text")))
         cell, count = np.unique((text << BITS) + bucket, return_counts=True)
         text = cell >> BITS
@@ -71,10 +72,10 @@ def _pieces_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(shares), np.cumsum(np.concatenate(sizes))
 
 
-def train(texts: list[str], labels: np.ndarray, rounds: int = 12, seed: int = 5) -> tuple[np.ndarray, float]:
+def train(texts: pa.Table, labels: np.ndarray, rounds: int = 12, seed: int = 5) -> tuple[np.ndarray, float]:
     """The weight of every bucket and the bias, in log odds of label 1 for an average.
 
-    Vectors and softmax are only ever used as their product, so that is what is returned.
+    ``texts`` has the column ``text``.  Vectors and softmax are only ever used as their product, so that is what is returned.
     Steps shrink with the slopes that a piece has seen; ``CALM`` keeps those of rare pieces small.
     """
     if len(np.unique(labels)) < 2:
@@ -141,9 +142,10 @@ def score(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE, name:
     by_hash = F.xxhash64("doc_id")
     toxic, clean = (usable.where(F.col("label") == k).orderBy(by_hash, "doc_id").limit(sample // 2) for k in (1, 0))
     chosen = toxic.unionByName(clean)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(by_hash).toPandas()
-    texts = [t or "" for t in examples["text"]]
-    weights, bias = train(texts, examples["label"].to_numpy(np.int64))
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(by_hash).toArrow()
+    weights, bias = train(examples.select(["text"]), examples.column("label").to_numpy().astype(np.int64))
+    del examples
+    return_memory()
     model = documents.sparkSession.sparkContext.broadcast((weights.astype(np.float32), bias))
     names = [c for c in documents.columns if c != name]
 
