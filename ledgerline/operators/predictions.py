@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -34,7 +34,7 @@ def write_back_predictions(fact: DataFrame, scores: DataFrame) -> DataFrame:
     joined = fact.join(latest, "transaction_id", "left")
     out = [
         F.coalesce(F.col("_pred"), F.col("fraud_predicted")).cast("int").alias(c) if c == "fraud_predicted" else F.col(c)
-        for c in schemas.FACT_COLUMNS
+        for c in fact.columns
     ]
     return joined.select(*out)
 
@@ -53,3 +53,39 @@ def apply_row_predictions(fact: DataFrame, predictions: DataFrame, match_columns
         for c in schemas.FACT_COLUMNS
     ]
     return joined.select(*out)
+
+
+def upgrade_review(scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per pair of model versions, how predictions changed when transactions were scored again.
+
+    Each non-null score of a transaction forms a pair with the next one in time.  ``n_newly_flagged``
+    and ``n_cleared`` count changes to 1 and to 0; ``n_fixed`` and ``n_broken`` those towards and away
+    from the label, which is 1 if any row of the transaction has it.  Scores of unknown transactions
+    are left out.
+    """
+    in_time = Window.partitionBy("transaction_id").orderBy("scored_at")
+    pairs = (
+        scores.where(F.col("fraud_predicted").isNotNull())
+        .dropDuplicates()
+        .select(
+            "transaction_id",
+            F.col("model_version").alias("old_model"),
+            F.col("fraud_predicted").alias("_old"),
+            F.lead("model_version").over(in_time).alias("new_model"),
+            F.lead("fraud_predicted").over(in_time).alias("_new"),
+        )
+        .where(F.col("_new").isNotNull())
+    )
+    labels = transactions.groupBy("transaction_id").agg(F.max((F.col("fraud_label") == 1).cast("int")).alias("_label"))
+    old, new, label = F.col("_old"), F.col("_new"), F.col("_label")
+    return (
+        pairs.join(labels, "transaction_id")
+        .groupBy("old_model", "new_model")
+        .agg(
+            F.count("*").alias("n_rescored"),
+            F.count_if(new > old).alias("n_newly_flagged"),
+            F.count_if(new < old).alias("n_cleared"),
+            F.count_if((new == label) & (old != label)).alias("n_fixed"),
+            F.count_if((new != label) & (old == label)).alias("n_broken"),
+        )
+    )

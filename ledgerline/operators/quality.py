@@ -127,8 +127,11 @@ def evaluate_rules(df: DataFrame, dedup: Dedup, rules: list) -> DataFrame:
 
 
 def tag_rules(df: DataFrame, rules: list) -> DataFrame:
-    """Add ``failed_rule`` and fill flags to rows that need no dedup step."""
-    failed = F.lit(None).cast("string")
+    """Add ``failed_rule`` and fill flags to rows that need no dedup step.
+
+    Rows that are tagged already keep their rule, so a second list of rules goes on after a first.
+    """
+    failed = F.col(FAILED) if FAILED in df.columns else F.lit(None).cast("string")
     flags = {}
     for rule in rules:
         if isinstance(rule, Reject):
@@ -276,8 +279,8 @@ def tag_transactions(raw_transactions: DataFrame, passing_customers: DataFrame,
     return tag_rules(joined, transaction_rules())
 
 
-def fact_rows(tagged_transactions: DataFrame) -> DataFrame:
-    """The transactions that pass T1 to T5 as fact rows, ``fraud_predicted`` = -1."""
+def fact_rows(tagged_transactions: DataFrame, *more: str) -> DataFrame:
+    """The transactions that pass all rules as fact rows, ``fraud_predicted`` = -1, with ``more`` columns."""
     kept = tagged_transactions.where(F.col(FAILED).isNull())
     return kept.select(
         "transaction_id",
@@ -288,6 +291,7 @@ def fact_rows(tagged_transactions: DataFrame) -> DataFrame:
         "branch_id",
         "fraud_label",
         F.lit(-1).cast("int").alias("fraud_predicted"),
+        *more,
     )
 
 

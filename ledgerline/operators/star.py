@@ -26,15 +26,16 @@ def feature_join(
     dim_customer: DataFrame,
     dim_date_df: DataFrame,
     hot: list | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Inner star join of fact rows with the customer and date dimensions.
 
     A customer id held by two customer rows gives two rows.  The customer join splits hot
     customer ids (``hot``) off to a broadcast join; the date dimension is broadcast when its
-    row count is checked to be small.
+    row count is checked to be small.  ``keep`` names further fact columns to carry along.
     """
     customers = dim_customer.select("customer_id", "account_age_days", "credit_score", "account_type")
-    facts = fact.select("transaction_id", "customer_id", "date_id", "transaction_type", "amount", "fraud_label")
+    facts = fact.select("transaction_id", "customer_id", "date_id", "transaction_type", "amount", "fraud_label", *keep)
     with_customer = hot_key_join(facts, customers, "customer_id", "inner", keys=hot)
     dates = broadcast_if_small(dim_date_df.select("date_id", "month", "day_of_week"), DATE_BROADCAST_ROWS)
     joined = with_customer.join(dates, "date_id", "inner")
@@ -48,4 +49,5 @@ def feature_join(
         "account_type",
         "month",
         "day_of_week",
+        *keep,
     )

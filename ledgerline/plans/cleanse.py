@@ -1,4 +1,7 @@
-"""Cleansing both exports into the star schema's rows, as one lazily evaluated plan."""
+"""Cleansing both exports into the star schema's rows.
+
+Without a folder to keep rows in, this is one plan that runs when its result is read.  Jobs that read
+the result many times name a folder, so that the rules run once."""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerline.operators import quality, star
+from ledgerline.operators import corrections, quality, star
 from ledgerline.operators.joins import hot_keys
 
 
@@ -21,6 +24,8 @@ class Cleansed:
     tagged_transactions: DataFrame
     fact: DataFrame
     hot_customers: list
+    customer_rules: list
+    transaction_rules: list
 
     @property
     def dim_date(self) -> DataFrame:
@@ -33,16 +38,38 @@ class Cleansed:
         return quality.pass_counts(self.tagged_transactions)
 
 
-def cleanse(raw_customers: DataFrame, raw_transactions: DataFrame, hot: list | None = None) -> Cleansed:
+def cleanse(
+    raw_customers: DataFrame,
+    raw_transactions: DataFrame,
+    hot: list | None = None,
+    keep_in: str | None = None,
+    resolve: bool = False,
+) -> Cleansed:
     """Run C1 to C4 on the customers and T1 to T5 on the transactions.
 
     Hot customer ids are looked up once on the raw transactions' customer column (one
-    partially aggregated scan of one column) unless given.
+    partially aggregated scan of one column) unless given.  The tagged rows are stored in the new
+    folder ``keep_in``, if given.  With ``resolve``, repeated keys are settled by the rules of
+    :mod:`ledgerline.operators.corrections`.
     """
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        if keep_in is None:
+            return df
+        df.write.parquet(f"{keep_in}/{name}")
+        return df.sparkSession.read.parquet(f"{keep_in}/{name}")
+
     if hot is None:
         hot = hot_keys(raw_transactions, "customer_id")
-    tagged_c = quality.tag_customers(raw_customers)
+    rules_c, rules_t = quality.customer_rules(), quality.transaction_rules()
+    tagged_c = kept(quality.tag_customers(raw_customers), "customers")
+    if resolve:
+        tagged_c = kept(corrections.hold_back_customers(tagged_c), "customers-resolved")
+        rules_c = rules_c + corrections.customer_rules()
     dim_customer = quality.clean_customers(tagged_c)
-    tagged_t = quality.tag_transactions(raw_transactions, dim_customer, hot=hot)
+    tagged_t = kept(quality.tag_transactions(raw_transactions, dim_customer, hot=hot), "transactions")
+    if resolve:
+        tagged_t = kept(corrections.keep_latest_versions(tagged_t), "transactions-resolved")
+        rules_t = rules_t + corrections.transaction_rules()
     fact = quality.fact_rows(tagged_t)
-    return Cleansed(raw_customers, raw_transactions, tagged_c, dim_customer, tagged_t, fact, hot)
+    return Cleansed(raw_customers, raw_transactions, tagged_c, dim_customer, tagged_t, fact, hot, rules_c, rules_t)

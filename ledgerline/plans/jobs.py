@@ -1,4 +1,5 @@
-"""The three batch jobs: govern (exports to warehouse), score (model), report (dashboard JSON).
+"""The batch jobs: govern (exports to warehouse), score (model), report (dashboard JSON), the nightly
+chain of these, scoring what the score feed has missed, and the masked export.
 
 Each job reads one warehouse version and, on success, commits a new one, so a job that
 fails or is stopped leaves the earlier outputs readable and can simply be run again.
@@ -6,19 +7,22 @@ fails or is stopped leaves the earlier outputs readable and can simply be run ag
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.operators import audit, model, predictions, profiling, quality, reports
+from ledgerline.operators import audit, masking, model, predictions, profiling, quality, reports, star
 from ledgerline.plans import modelling
 from ledgerline.plans.cleanse import Cleansed, cleanse
 from ledgerline.sources.files import write_json_records
-from ledgerline.sources.warehouse import Snapshot, Warehouse
+from ledgerline.sources.warehouse import Snapshot, Staging, Warehouse
 
 STAR_TABLES = ["dim_customer", "dim_date", "fact_transactions"]
 
@@ -44,13 +48,14 @@ def _write_run_reports(c: Cleansed, folder: str) -> None:
     tables = {"bank_customers": c.raw_customers, "bank_transactions": c.raw_transactions}
     write_json_records(profiling.row_counts(tables), f"{folder}/row_counts")
     write_json_records(profiling.missing_cells_of(tables), f"{folder}/missing_cells")
-    write_json_records(profiling.duplicate_rows_of(tables), f"{folder}/duplicate_rows")
+    tagged = {"bank_customers": c.tagged_customers, "bank_transactions": c.tagged_transactions}
+    write_json_records(profiling.duplicates_of_tagged(tagged, quality.COPIES), f"{folder}/duplicate_rows")
     write_json_records(
-        quality.rule_funnel(c.tagged_customers, quality.CUSTOMER_DEDUP, quality.customer_rules()),
+        quality.rule_funnel(c.tagged_customers, quality.CUSTOMER_DEDUP, c.customer_rules),
         f"{folder}/customer_funnel",
     )
     write_json_records(
-        quality.rule_funnel(c.tagged_transactions, quality.TRANSACTION_DEDUP, quality.transaction_rules()),
+        quality.rule_funnel(c.tagged_transactions, quality.TRANSACTION_DEDUP, c.transaction_rules),
         f"{folder}/transaction_funnel",
     )
 
@@ -61,24 +66,20 @@ def load_star(
     fact: DataFrame,
     extra: dict[str, DataFrame] | None = None,
     base: Snapshot | None = None,
-) -> dict[str, str]:
+) -> Snapshot:
     """Check keys, then replace the three star tables (and ``extra`` tables) as one version.
 
     Raises :class:`ConstraintViolation` before writing anything if the check finds a
-    violation.  The fact is checkpointed by the write, and the date dimension is derived
-    from the written fact.  ``base`` is the version that the tables were made from.
+    violation.  The date dimension is derived from the written fact.  ``base`` is the version that the tables were made from.
     """
     violations = quality.check_constraints(dim_customer, fact).persist(StorageLevel.MEMORY_AND_DISK)
     n = violations.count()
     if n:
         raise ConstraintViolation(violations, n)
+    violations.unpersist()
     staging = warehouse.begin(base)
     staging.write("dim_customer", dim_customer)
-    fact_path = staging.write("fact_transactions", fact)
-    written_fact = warehouse.spark.read.parquet(fact_path)
-    from ledgerline.operators.star import dim_date
-
-    staging.write("dim_date", dim_date(written_fact))
+    staging.write("dim_date", star.dim_date(staging.write("fact_transactions", fact)))
     for name, df in (extra or {}).items():
         staging.write(name, df)
     return staging.commit()
@@ -92,20 +93,25 @@ def govern(
     history: DataFrame,
     run_id: int,
     run_ts: Column,
+    resolve: bool = False,
 ) -> GovernResult:
     """Profile, cleanse, check, load and audit one pair of exports.
 
+    Exports that repeat keys break the key check.  With ``resolve`` such customers are held back and
+    of each transaction only the latest valid version is loaded, so that they can be loaded too.
+
+    The rules run once; everything after reads the tagged rows that they leave in the run's folder.
+
     ``history`` is the run history to append to when the warehouse has none yet.  On a
     violation nothing is written to the warehouse and no audit row is added; the
     violations and the rejected rows are written to the run's report folder.
     """
-    c = cleanse(customers, transactions)
     folder = f"{warehouse.root}/runs/{run_id}"
+    c = cleanse(customers, transactions, keep_in=f"{folder}/tagged-{uuid.uuid4().hex[:12]}", resolve=resolve)
     _write_run_reports(c, folder)
     snap = warehouse.version()
     past = snap.table("governance_audit") if snap.has("governance_audit") else history
     row = audit.audit_row(spark, run_id, run_ts, c.customer_counts(), c.transaction_counts())
-    row = row.persist(StorageLevel.MEMORY_AND_DISK)
     new_history = audit.append_run(past, row)
     quarantine = {
         "quarantine_customers": quality.quarantine(c.tagged_customers, quality.CUSTOMER_DEDUP, schemas.CUSTOMER_COLUMNS),
@@ -116,7 +122,8 @@ def govern(
     try:
         load_star(warehouse, c.dim_customer, c.fact, {"governance_audit": new_history, **quarantine}, snap)
     except ConstraintViolation as failure:
-        write_json_records(failure.violations, f"{folder}/violations")
+        write_json_records(failure.violations, f"{folder}/violations", ordered=False)
+        failure.violations.unpersist()
         for name, rows in quarantine.items():
             rows.write.mode("overwrite").parquet(f"{folder}/{name}")
         return GovernResult(False, None, failure.violations, folder)
@@ -134,9 +141,55 @@ class ScoreResult:
     forest: object
 
 
-# Fact columns carried by every model row; a prediction is written back to the fact rows
-# that agree on all of them.
-MATCH_COLUMNS = ["transaction_id", "transaction_type", "amount", "fraud_label"]
+# Model rows carry a hash of their whole fact row; a prediction is written back to the fact rows
+# that agree on it and on the transaction.
+FACT_ROW = "_fact_row"
+MATCH_COLUMNS = ["transaction_id", FACT_ROW]
+
+
+def _save_model(staging: Staging, fitted: modelling.FittedForest, prepared: modelling.ModelRows) -> None:
+    """Store the forest and the category codes that it was trained with."""
+    staging.write_model("fraud_model", fitted.forest)
+    staging.write("fraud_model_codes", prepared.codes)
+
+
+def train(warehouse: Warehouse) -> None:
+    """Fit the forest on the newest version and store it there, without scoring."""
+    snap = warehouse.version()
+    prepared = modelling.prepare(*(snap.table(name) for name in ("fact_transactions", "dim_customer", "dim_date")))
+    staging = warehouse.begin(snap)
+    _save_model(staging, modelling.fit(prepared), prepared)
+    staging.commit()
+
+
+def score_backlog(warehouse: Warehouse, scored_at: Column) -> DataFrame:
+    """Score the transactions that the stored feed ``fraud_scores`` has no prediction for.
+
+    Loads the stored forest and its codes; nothing is trained.  A transaction is flagged if any of its
+    rows is.  The predictions join the feed with the forest's name as ``model_version``, so the next
+    run finds no backlog.  Returns ``(transaction_id, fraud_predicted)`` of this run.
+    """
+    snap = warehouse.version()
+    done = snap.table("fraud_scores").where(F.col("fraud_predicted").isNotNull()).select("transaction_id")
+    missed = snap.table("fact_transactions").join(done, "transaction_id", "left_anti")
+    rows = modelling.join_rows(missed, snap.table("dim_customer"), snap.table("dim_date"))
+    forest = RandomForestClassificationModel.load(snap.model("fraud_model"))
+    scored = model.predict(forest, model.assemble(model.encode(rows, snap.table("fraud_model_codes"))))
+    new = scored.groupBy("transaction_id").agg(F.max("prediction").alias("fraud_predicted"))
+    staging = warehouse.begin(snap)
+    added = staging.append("fraud_scores", new.withColumns({"model_version": F.lit(forest.uid), "scored_at": scored_at}))
+    staging.commit()
+    return added.select("transaction_id", "fraud_predicted")
+
+
+def export_masked(snap: Snapshot, folder: str, secret: str) -> DataFrame:
+    """Write the fact and the customers to the new ``folder`` with ``customer_token`` in place of the
+    customer's id, and without names; returns the fact as exported."""
+    customers = snap.table("dim_customer").drop("name")
+    masking.with_tokens(customers, "customer_id", secret, "customer_token").write.parquet(f"{folder}/dim_customer")
+    fact = masking.with_tokens(snap.table("fact_transactions"), "customer_id", secret, "customer_token")
+    fact.write.parquet(f"{folder}/fact_transactions")
+    return snap.spark.read.parquet(f"{folder}/fact_transactions")
 
 
 def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None = None) -> ScoreResult:
@@ -148,12 +201,11 @@ def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None
     """
     snap = warehouse.version()
     fact = snap.table("fact_transactions")
-    dim_customer = snap.table("dim_customer")
-    dim_date = snap.table("dim_date")
-    prepared = modelling.prepare(fact, dim_customer, dim_date)
+    fact = fact.withColumn(FACT_ROW, F.xxhash64(*[c for c in fact.columns if c != "fraud_predicted"]))
+    prepared = modelling.prepare(fact, snap.table("dim_customer"), snap.table("dim_date"), keep=(FACT_ROW,))
     fitted = modelling.fit(prepared)
     scored = modelling.score(fitted, prepared).select(
-        *MATCH_COLUMNS, "split", "prediction"
+        *MATCH_COLUMNS, "fraud_label", "split", "prediction"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     test = scored.where(F.col("split") == "test")
     result = ScoreResult(
@@ -167,13 +219,16 @@ def score(spark: SparkSession, warehouse: Warehouse, metrics_folder: str | None
     new_fact = predictions.apply_row_predictions(fact, scored.select(*MATCH_COLUMNS, "prediction"), MATCH_COLUMNS)
     staging = warehouse.begin(snap)
     staging.write("fact_transactions", new_fact)
-    staging.write("model_scores", result.predictions)
+    stored = staging.write("model_scores", result.predictions)
+    _save_model(staging, fitted, prepared)
     if metrics_folder:
         write_json_records(result.split_summary, f"{metrics_folder}/split_summary")
         write_json_records(result.metrics, f"{metrics_folder}/metrics")
         write_json_records(result.confusion, f"{metrics_folder}/confusion_matrix")
         write_json_records(result.importance, f"{metrics_folder}/feature_importance")
     staging.commit()
+    scored.unpersist()
+    result.predictions = stored
     return result
 
 
@@ -184,8 +239,8 @@ def apply_score_feed(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """
     snap = warehouse.version()
     staging = warehouse.begin(snap)
-    staging.write("fact_transactions", predictions.write_back_predictions(snap.table("fact_transactions"), scores))
-    return Snapshot(warehouse.spark, staging.commit()).table("fact_transactions")
+    staging.write("fact_transactions", predictions.write_back_predictions(snap.stored("fact_transactions"), scores))
+    return staging.commit().table("fact_transactions")
 
 
 REPORTS = [
@@ -235,3 +290,39 @@ def count_tables(spark: SparkSession, warehouse: Warehouse, names: list[str]) ->
     snap = warehouse.version()
     parts = [snap.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n in names]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _finished(spark: SparkSession, folder: str) -> set[str]:
+    try:
+        return {row.stage for row in spark.read.schema("stage string").json(f"{folder}/finished/*").collect()}
+    except AnalysisException:
+        return set()
+
+
+def nightly(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    customers: DataFrame,
+    transactions: DataFrame,
+    history: DataFrame,
+    run_id: int,
+    run_ts: Column,
+) -> DataFrame:
+    """Govern, score and report, each after the one before; returns the reports with their rows.
+
+    A stage that ends well is noted in the run's folder.  If one fails, later stages don't start and
+    the warehouse keeps what earlier ones committed; the same call then goes on with the failed stage.
+    """
+    folder = f"{warehouse.root}/runs/{run_id}"
+
+    def load() -> None:
+        result = govern(spark, warehouse, customers, transactions, history, run_id, run_ts)
+        if not result.ok:
+            raise ConstraintViolation(result.violations, result.violations.count())
+
+    done = _finished(spark, folder)
+    for name, stage in (("govern", load), ("score", lambda: score(spark, warehouse, f"{folder}/metrics"))):
+        if name not in done:
+            stage()
+            spark.createDataFrame([(name,)], "stage string").coalesce(1).write.mode("overwrite").json(f"{folder}/finished/{name}")
+    return report(spark, warehouse, f"{folder}/reports")

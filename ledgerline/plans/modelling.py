@@ -31,9 +31,11 @@ class ModelRows:
         return self.rows.where(F.col("split") == "test")
 
 
-def join_rows(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None) -> DataFrame:
+def join_rows(
+    fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The star join, without rows whose account age is unknown."""
-    return model.model_rows(star.feature_join(fact, dim_customer, dim_date, hot=hot))
+    return model.model_rows(star.feature_join(fact, dim_customer, dim_date, hot=hot, keep=keep))
 
 
 def fit_codes(rows: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def fit_codes(rows: DataFrame) -> DataFrame:
     return cut_lineage(model.fit_label_codes(cut_lineage(rows.select(*categories).distinct()), categories))
 
 
-def prepare(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None, seed: int = SPLIT_SEED) -> ModelRows:
+def prepare(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot: list | None = None, seed: int = SPLIT_SEED, keep: tuple[str, ...] = ()) -> ModelRows:
     """Star-join, keep rows with a known account age, encode, and split 80/20 by class.
 
     The codes are fitted on all model rows before the split.  Each stage is checkpointed to
@@ -50,7 +52,7 @@ def prepare(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, hot:
     the train side many times, so later plans start from files instead of re-planning (and,
     after a lost executor, recomputing) the whole star join.
     """
-    rows = cut_lineage(join_rows(fact, dim_customer, dim_date, hot))
+    rows = cut_lineage(join_rows(fact, dim_customer, dim_date, hot, keep))
     codes = fit_codes(rows)
     encoded = cut_lineage(model.encode(rows, codes))
     split = cut_lineage(sampling.stratified_split(encoded, "fraud_label", 0.2, seed))

@@ -523,6 +523,58 @@ SELECT * FROM fact_transactions
 WHERE branch_id = 'BR-001' AND date_id >= DATE '2024-03-01' AND date_id < DATE '2024-04-01'"""
 
 # The reference SQL of each job, by job name.
+# --- jobs that change the stored warehouse ------------------------------------------------
+
+CORRECTED_LOAD = with_ctes(
+    CUSTOMER_TAGS,
+    """
+loaded AS (
+  SELECT * FROM dim_customer WHERE name IS NOT NULL AND customer_id NOT IN (
+    SELECT customer_id FROM dim_customer GROUP BY customer_id HAVING count(*) > 1))""",
+    TRANSACTION_TAGS.replace("FROM dim_customer", "FROM loaded"),
+) + """
+SELECT transaction_id, customer_id, date_id, transaction_type, amount, branch_id, fraud_label,
+       CAST(-1 AS INTEGER) AS fraud_predicted
+FROM t_tagged WHERE failed_rule IS NULL AND NOT isinf(amount)
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at DESC) = 1"""
+
+DAILY_LOAD = WAREHOUSE + f"""
+, clean AS (
+  SELECT *, CAST(extracted_at AS DATE) AS load_date,
+         min(CAST(extracted_at AS DATE)) OVER (PARTITION BY transaction_id) AS first_date
+  FROM t_tagged WHERE failed_rule IS NULL),
+days AS (SELECT CAST(extracted_at AS DATE) AS load_date, count(*) AS raw FROM bank_transactions GROUP BY ALL),
+loaded AS (
+  SELECT load_date, count(*) AS clean, count(DISTINCT transaction_id) FILTER (load_date = first_date) AS n_new,
+         count(DISTINCT transaction_id) FILTER (load_date > first_date) AS n_corrected
+  FROM clean GROUP BY ALL)
+SELECT load_date, raw AS raw_transactions, coalesce(clean, 0) AS clean_transactions, coalesce(n_new, 0) AS n_new,
+       coalesce(n_corrected, 0) AS n_corrected, {pct("coalesce(clean, 0)", "raw")} AS tx_pass_rate
+FROM days LEFT JOIN loaded USING (load_date)"""
+
+CUSTOMER_VELOCITY = WAREHOUSE + f"""
+, daily AS (SELECT DISTINCT customer_id, date_id FROM fact_transactions)
+SELECT f.transaction_id, f.customer_id, f.date_id, f.amount,
+       (SELECT count(*) FROM fact_transactions r
+        WHERE r.customer_id = f.customer_id AND r.date_id <= f.date_id AND r.date_id > f.date_id - 7) AS n_recent,
+       (SELECT {money("r.amount")} FROM fact_transactions r
+        WHERE r.customer_id = f.customer_id AND r.date_id <= f.date_id AND r.date_id > f.date_id - 7) AS recent_amount,
+       CAST(f.date_id - (SELECT max(d.date_id) FROM daily d
+        WHERE d.customer_id = f.customer_id AND d.date_id < f.date_id) AS INTEGER) AS days_since_previous
+FROM fact_transactions f"""
+
+MODEL_UPGRADE_REVIEW = """
+WITH pairs AS (
+  SELECT transaction_id, model_version AS old_model, fraud_predicted AS old,
+         lead(model_version) OVER t AS new_model, lead(fraud_predicted) OVER t AS new
+  FROM (SELECT DISTINCT * FROM fraud_scores WHERE fraud_predicted IS NOT NULL)
+  WINDOW t AS (PARTITION BY transaction_id ORDER BY scored_at)),
+labels AS (SELECT transaction_id, CAST(bool_or(fraud_label = 1) AS INTEGER) AS label FROM bank_transactions GROUP BY ALL)
+SELECT old_model, new_model, count(*) AS n_rescored, count(*) FILTER (old = 0 AND new = 1) AS n_newly_flagged,
+       count(*) FILTER (old = 1 AND new = 0) AS n_cleared, count(*) FILTER (new = label AND old <> label) AS n_fixed,
+       count(*) FILTER (new <> label AND old = label) AS n_broken
+FROM pairs JOIN labels USING (transaction_id) WHERE new IS NOT NULL GROUP BY ALL"""
+
 BY_JOB = {
     "profile_row_counts": PROFILE_ROW_COUNTS,
     "profile_missing_cells": PROFILE_MISSING_CELLS,
@@ -575,4 +627,8 @@ BY_JOB = {
     "branch_month_profile": BRANCH_MONTH_PROFILE,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
     "resend_corrections": RESEND_CORRECTIONS,
+    "corrected_load": CORRECTED_LOAD,
+    "daily_load": DAILY_LOAD,
+    "customer_velocity": CUSTOMER_VELOCITY,
+    "model_upgrade_review": MODEL_UPGRADE_REVIEW,
 }

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.operators import audit, injection, labelling, model, predictions, profiling, quality, reports, sampling, star
-from ledgerline.plans import jobs, modelling
+from ledgerline.operators import audit, injection, labelling, model, predictions, profiling, quality, reports, sampling, star, velocity
+from ledgerline.plans import incremental, jobs, modelling
 from ledgerline.session import cut_lineage, run_folder
 from ledgerline.sources import files
 from ledgerline.sources.warehouse import Warehouse
@@ -210,6 +210,14 @@ def branch_month_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.branch_month_profile(cleansed(spark, folder).fact)
 
 
+def customer_velocity(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    return velocity.customer_velocity(cleansed(spark, folder).fact, days)
+
+
+def model_upgrade_review(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.upgrade_review(read_table(spark, folder, SCORES), read_table(spark, folder, TRANSACTIONS))
+
+
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_arrivals(read_table(spark, folder, TRANSACTIONS))
 
@@ -408,20 +416,56 @@ def stage_unchecked(spark: SparkSession, folder: str, with_scores: bool) -> Ware
     For analysis jobs that read the warehouse the rules make; the govern job itself refuses
     to load tables that break a key.
     """
-    c = cleansed(spark, folder)
+    root = run_folder(spark, "warehouse")
+    c = cleanse(*_raw(spark, folder), keep_in=f"{root}/tagged")
     fact = c.fact
     if with_scores:
         fact = predictions.write_back_predictions(fact, read_table(spark, folder, SCORES))
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, root)
     staging = wh.begin()
     staging.write("dim_customer", c.dim_customer)
-    fact_path = staging.write("fact_transactions", fact)
-    staging.write("dim_date", star.dim_date(spark.read.parquet(fact_path)))
+    written = staging.write("fact_transactions", fact)
+    staging.write("dim_date", star.dim_date(written))
     staging.write("governance_audit", read_table(spark, folder, AUDIT))
+    staging.write("fraud_scores", read_table(spark, folder, SCORES))
+    columns = schemas.TRANSACTION_COLUMNS
+    staging.write("quarantine_transactions", quality.quarantine(c.tagged_transactions, quality.TRANSACTION_DEDUP, columns))
     staging.commit()
     return wh
 
 
+def corrected_load(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The govern job on exports that repeat keys: the latest valid version of each transaction."""
+    customers, transactions = _raw(spark, folder)
+    history = read_table(spark, folder, AUDIT)
+    rid = history.agg(audit.next_run_id(history).alias("r")).first()["r"] if run_id is None else run_id
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    result = jobs.govern(spark, wh, customers, transactions, history, rid, _export_cut(transactions), resolve=True)
+    if not result.ok:
+        raise jobs.ConstraintViolation(result.violations, result.violations.count())
+    return wh.table("fact_transactions")
+
+
+def daily_load(spark: SparkSession, folder: str, days_per_commit: int = 31) -> DataFrame:
+    """Load all days of the transaction export, a month of days in one version; one audit row a day."""
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    return incremental.load_days(wh, read_table(spark, folder, TRANSACTIONS), dim_customer(spark, folder), days_per_commit)
+
+
+def score_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store the forest, then score what the feed has missed with the stored one."""
+    wh = stage_unchecked(spark, folder, with_scores=False)
+    jobs.train(wh)
+    last = wh.table("fraud_scores").agg(F.max("scored_at")).first()[0]
+    return jobs.score_backlog(wh, F.lit(last).cast("timestamp_ntz"))
+
+
+def masked_export(spark: SparkSession, folder: str, secret: str = "change me") -> DataFrame:
+    """The warehouse without names and customer ids.  Real exports need a secret of their own."""
+    wh = stage_unchecked(spark, folder, with_scores=False)
+    return jobs.export_masked(wh.version(), run_folder(spark, "masked"), secret)
+
+
 def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = stage_unchecked(spark, folder, with_scores=True)
     return jobs.report(spark, wh, f"{wh.root}/reports")
@@ -447,7 +491,8 @@ WHERE branch_id = :branch AND date_id >= to_date(:month_start) AND date_id < add
 
 
 def branch_month(wh: Warehouse, branch: str | None, month: str) -> DataFrame:
-    return wh.version().query(BRANCH_MONTH_SQL, {"branch": branch, "month_start": f"{month}-01"})
+    """The fact rows of one branch in one month; no other month is read."""
+    return wh.version().query(BRANCH_MONTH_SQL, {"branch": branch, "month_start": f"{month}-01"}, {"fact_transactions": [month]})
 
 
 def warehouse_sql_query(
