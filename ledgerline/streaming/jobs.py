@@ -8,9 +8,9 @@ first transaction rule they fail and written to a folder named by the batch id.
 replayed after a restart overwrites its own folder, so nothing is lost or counted twice.  The
 raw rows of each batch are counted beside it, so the copies removed by T1 are known as well.
 
-The fact rows, the rule funnel and the monthly volume are then read from those folders; the
-month of a row is that of its transaction date, so a row arriving months late updates its
-own month.
+The fact rows and the rule funnel are then read from those folders.  The monthly volume is kept as
+totals: each batch adds its rows to the totals of the batch before and marks the months that changed.
+The month of a row is that of its transaction date, so a row arriving months late updates its own month.
 
 Scores arrive in any order.  Each batch keeps the latest non-null score per transaction;
 the fact is read with the latest over all batches, so an older score arriving late never
@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.dates import parse_date_text
-from ledgerline.operators import predictions, quality, reports
+from ledgerline.functions.numbers import to_money
+from ledgerline.operators import predictions, quality
 from ledgerline.operators.joins import hot_key_join, hot_keys
 
 STORED = T.StructType(
@@ -89,6 +90,8 @@ def run_transaction_stream(
         tagged.write.mode("overwrite").parquet(f"{out}/tagged/batch={batch_id}")
         batch.agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
 
+        _add_volume(spark, out, batch_id)
+
     source = spark.readStream.schema(schemas.RAW_TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch)
     query = (
         source.parquet(landing)
@@ -100,6 +103,27 @@ def run_transaction_stream(
     query.awaitTermination()
 
 
+VOLUMES = {"deposits": "Deposit", "withdrawals": "Withdrawal"}
+
+
+def _add_volume(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Write the totals of all months after this batch; a batch that is run again writes the same."""
+    kept = spark.read.schema(STORED).parquet(f"{out}/tagged/batch={batch_id}").where(F.col(quality.FAILED).isNull())
+    amount, endless = F.col("amount"), float("inf")
+    new = [F.date_format("date_id", "yyyy-MM").alias("month_label"), F.lit(True).alias("changed")]
+    for name, kind in VOLUMES.items():
+        mine = F.col("transaction_type") == kind
+        new += [F.when(mine, to_money(amount)).alias(name), F.when(mine & (amount == endless), amount).alias(f"{name}_endless")]
+    totals = kept.select(*new)
+    if batch_id > 0:
+        before = spark.read.parquet(f"{out}/volume/batch={batch_id - 1}").withColumn("changed", F.lit(False))
+        totals = totals.unionByName(before)
+    sums = [F.sum(name).cast("decimal(38,2)").alias(name) for name in VOLUMES]
+    ends = [F.max(f"{name}_endless").alias(f"{name}_endless") for name in VOLUMES]
+    totals = totals.groupBy("month_label").agg(F.max("changed").alias("changed"), *sums, *ends)
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{out}/volume/batch={batch_id}")
+
+
 def stream_fact(spark: SparkSession, out: str) -> DataFrame:
     """The fact rows loaded by the stream so far."""
     kept = _stored(spark, out).where(F.col(quality.FAILED).isNull())
@@ -133,7 +157,18 @@ def stream_funnel(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_monthly_volume(spark: SparkSession, out: str) -> DataFrame:
     """Monthly deposits and withdrawals over the rows loaded so far, late rows in their month."""
-    return reports.monthly_volume(stream_fact(spark, out))
+    last = spark.read.parquet(f"{out}/volume").agg(F.max("batch")).first()[0]
+    return _volume(spark, out, last).orderBy("month_label")
+
+
+def changed_months(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """The new totals of the months that a batch changed, for readers that keep a copy."""
+    return _volume(spark, out, batch_id, "changed")
+
+
+def _volume(spark: SparkSession, out: str, batch_id: int, which: str = "true") -> DataFrame:
+    totals = [F.coalesce(f"{name}_endless", F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in VOLUMES]
+    return spark.read.parquet(f"{out}/volume/batch={batch_id}").where(which).select("month_label", *totals)
 
 
 def run_score_stream(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> None:

@@ -34,6 +34,13 @@ def test_stream_dedups_across_files_and_survives_restart(spark):
     # The January rows arrived in March and still count in January.
     months = {r.month_label for r in streaming.stream_monthly_volume(spark, out).collect()}
     assert months == {"2024-01", "2024-03"}
+    changed = [{r.month_label: r.deposits for r in streaming.changed_months(spark, out, k).collect()} for k in (0, 1)]
+    assert changed == [{"2024-01": 10.0, "2024-03": 23.0}, {"2024-01": 20.0, "2024-03": 34.0}]
+    # A file with rows of one month emits that month alone.
+    late = [("X0050", "C1", "2024-01-20", "Withdrawal", 5.5, "B1", 0, datetime.datetime(2024, 5, 1))]
+    spark.createDataFrame(late, schemas.RAW_TRANSACTIONS).coalesce(1).write.parquet(os.path.join(landing, "p2"))
+    streaming.run_transaction_stream(spark, f"{landing}/*/*.parquet", customers, out)
+    assert [tuple(r) for r in streaming.changed_months(spark, out, 2).collect()] == [("2024-01", 20.0, 5.5)]
 
 
 def test_files_weeks_late_reach_the_fact_and_only_copies_count_as_such(spark):
