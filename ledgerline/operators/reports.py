@@ -6,11 +6,12 @@ group key, ascending, with null last, so every report has one fixed order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label, parse_date_text
 from ledgerline.functions.numbers import money_sum, money_sum_where, pct_half_up
+from ledgerline.operators.joins import hot_key_join
 
 
 def monthly_volume(fact: DataFrame) -> DataFrame:
@@ -221,3 +222,66 @@ def resend_corrections(transactions: DataFrame) -> DataFrame:
         .where((F.col("_least") < F.col("_most")) | some_missing)
         .drop("_present", "_least", "_most")
     )
+
+
+def review_queue(flagged: DataFrame) -> DataFrame:
+    """Flagged transactions with the rules that explain them, largest amounts first.
+
+    ``flagged`` has fact columns and ``rule1`` to ``rule3``; ``customer_flags`` counts its rows per
+    customer.
+    """
+    per_customer = flagged.groupBy("customer_id").agg(F.count("*").alias("customer_flags"))
+    columns = ["transaction_id", "customer_id", "date_id", "transaction_type", "amount", "branch_id", "rule1", "rule2", "rule3"]
+    counted = hot_key_join(flagged.select(columns), per_customer, "customer_id")
+    return counted.orderBy(F.desc("amount"), "transaction_id")
+
+
+def repair_list(blocked: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer who holds back transactions: what is wrong with the customer, and how much waits.
+
+    ``blocked`` are the transactions without a valid customer.  A customer with several rows shows the
+    faults of all; an unknown or missing one shows none.
+    """
+    age, score = F.col("age"), F.col("credit_score")
+    faults = customers.groupBy("customer_id").agg(
+        F.max(~F.coalesce(age.between(18, 100), F.lit(False))).alias("bad_age"),
+        F.max(~F.coalesce(score.between(300, 900), F.lit(False))).alias("bad_score"),
+    )
+    waiting = blocked.groupBy("customer_id").agg(F.count("*").alias("n_blocked"), money_sum(F.col("amount")).alias("blocked_amount"))
+    return (
+        waiting.join(faults, "customer_id", "left")
+        .select("customer_id", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("bad_age", "bad_score")), "n_blocked", "blocked_amount")
+        .orderBy(F.desc("blocked_amount"), F.asc_nulls_last("customer_id"))
+    )
+
+
+def close_restatement(clean: DataFrame, close_days: int = 5) -> DataFrame:
+    """Each month's deposits and withdrawals as its books closed on them, and as they stand today.
+
+    ``clean`` are valid transaction rows with ``extracted_at``.  A month closes ``close_days`` days after
+    its last day and knows what was extracted until then.  Of the known versions of a transaction the
+    one extracted last counts.  ``n_late`` are rows of today whose transaction was unknown at the
+    close; ``n_corrected`` are rows of the close that a later version has replaced.
+    """
+    versions = Window.partitionBy("transaction_id")
+    close = F.date_add(F.last_day("date_id"), close_days)
+    known = clean.select(
+        "date_id",
+        "amount",
+        "transaction_type",
+        (F.to_date("extracted_at") <= close).alias("in_time"),
+        F.to_date(F.lead("extracted_at").over(versions.orderBy("extracted_at"))).alias("next"),
+        (F.to_date(F.min("extracted_at").over(versions)) > close).alias("unknown"),
+        close.alias("close"),
+    )
+    now = F.col("next").isNull()
+    closed = F.col("in_time") & (now | (F.col("next") > F.col("close")))
+    sums = [
+        money_sum_where(rows & (F.col("transaction_type") == kind), F.col("amount")).alias(f"{when}_{kind.lower()}s")
+        for when, rows in (("closed", closed), ("current", now))
+        for kind in ("Deposit", "Withdrawal")
+    ]
+    late, corrected = F.count_if(now & F.col("unknown")), F.count_if(closed & ~now)
+    return known.groupBy(F.date_format("date_id", "yyyy-MM").alias("month_label")).agg(
+        *sums, late.alias("n_late"), corrected.alias("n_corrected")
+    )

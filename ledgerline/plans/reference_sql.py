@@ -575,6 +575,40 @@ SELECT old_model, new_model, count(*) AS n_rescored, count(*) FILTER (old = 0 AN
        count(*) FILTER (new <> label AND old = label) AS n_broken
 FROM pairs JOIN labels USING (transaction_id) WHERE new IS NOT NULL GROUP BY ALL"""
 
+FRAUD_REVIEW_QUEUE = with_ctes(
+    CUSTOMER_TAGS, TRANSACTION_TAGS, SCORED_FACT, _RISK, f"labelled AS ({_rule_columns('fact_scored')})"
+) + """
+SELECT transaction_id, customer_id, date_id, transaction_type, amount, branch_id, rule1, rule2, rule3,
+       count(*) OVER (PARTITION BY customer_id) AS customer_flags
+FROM labelled WHERE fraud_predicted = 1"""
+
+CUSTOMER_REPAIR_LIST = WAREHOUSE + f"""
+, faults AS (
+  SELECT customer_id, bool_or(NOT coalesce(age BETWEEN 18 AND 100, false)) AS bad_age,
+         bool_or(NOT coalesce(credit_score BETWEEN 300 AND 900, false)) AS bad_score
+  FROM bank_customers GROUP BY ALL)
+SELECT t.customer_id, coalesce(any_value(bad_age), false) AS bad_age, coalesce(any_value(bad_score), false) AS bad_score,
+       count(*) AS n_blocked, {money("amount")} AS blocked_amount
+FROM t_tagged t LEFT JOIN faults f ON t.customer_id = f.customer_id WHERE failed_rule = 'T5' GROUP BY t.customer_id"""
+
+_CLOSE = "CAST(last_day(date_id) + 5 AS DATE)"
+MONTH_CLOSE_RESTATEMENT = WAREHOUSE + f"""
+, clean AS (SELECT *, strftime(date_id, '%Y-%m') AS month_label, {_CLOSE} AS close FROM t_tagged WHERE failed_rule IS NULL),
+marked AS (
+  SELECT *, NOT EXISTS (FROM clean o WHERE o.transaction_id = c.transaction_id AND o.extracted_at > c.extracted_at) AS now,
+         CAST(extracted_at AS DATE) <= close AND NOT EXISTS (
+           FROM clean o WHERE o.transaction_id = c.transaction_id AND o.extracted_at > c.extracted_at
+           AND CAST(o.extracted_at AS DATE) <= c.close) AS closed,
+         EXISTS (FROM clean o WHERE o.transaction_id = c.transaction_id AND CAST(o.extracted_at AS DATE) <= c.close) AS was_known
+  FROM clean c)
+SELECT month_label,
+       coalesce({money("CASE WHEN closed AND transaction_type = 'Deposit' THEN amount END")}, 0) AS closed_deposits,
+       coalesce({money("CASE WHEN closed AND transaction_type = 'Withdrawal' THEN amount END")}, 0) AS closed_withdrawals,
+       coalesce({money("CASE WHEN now AND transaction_type = 'Deposit' THEN amount END")}, 0) AS current_deposits,
+       coalesce({money("CASE WHEN now AND transaction_type = 'Withdrawal' THEN amount END")}, 0) AS current_withdrawals,
+       count(*) FILTER (now AND NOT was_known) AS n_late, count(*) FILTER (closed AND NOT now) AS n_corrected
+FROM marked GROUP BY ALL"""
+
 BY_JOB = {
     "profile_row_counts": PROFILE_ROW_COUNTS,
     "profile_missing_cells": PROFILE_MISSING_CELLS,
@@ -631,4 +665,7 @@ BY_JOB = {
     "daily_load": DAILY_LOAD,
     "customer_velocity": CUSTOMER_VELOCITY,
     "model_upgrade_review": MODEL_UPGRADE_REVIEW,
+    "fraud_review_queue": FRAUD_REVIEW_QUEUE,
+    "customer_repair_list": CUSTOMER_REPAIR_LIST,
+    "month_close_restatement": MONTH_CLOSE_RESTATEMENT,
 }

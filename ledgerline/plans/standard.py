@@ -218,6 +218,22 @@ def model_upgrade_review(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.upgrade_review(read_table(spark, folder, SCORES), read_table(spark, folder, TRANSACTIONS))
 
 
+def fraud_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    c = cleansed(spark, folder)
+    scored = predictions.write_back_predictions(c.fact, read_table(spark, folder, SCORES))
+    return reports.review_queue(labelling.label_fraud_rules(scored.where("fraud_predicted = 1"), c.raw_customers, hot=c.hot_customers))
+
+
+def customer_repair_list(spark: SparkSession, folder: str) -> DataFrame:
+    c = cleansed(spark, folder)
+    return reports.repair_list(c.tagged_transactions.where(F.col(quality.FAILED) == "T5"), c.raw_customers)
+
+
+def month_close_restatement(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
+    clean = quality.fact_rows(cleansed(spark, folder).tagged_transactions, "extracted_at")
+    return reports.close_restatement(clean, close_days)
+
+
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_arrivals(read_table(spark, folder, TRANSACTIONS))
 
@@ -446,8 +462,8 @@ def corrected_load(spark: SparkSession, folder: str, run_id: int | None = None)
     return wh.table("fact_transactions")
 
 
-def daily_load(spark: SparkSession, folder: str, days_per_commit: int = 31) -> DataFrame:
-    """Load all days of the transaction export, a month of days in one version; one audit row a day."""
+def daily_load(spark: SparkSession, folder: str, days_per_commit: int = 92) -> DataFrame:
+    """Load all days of the transaction export, a quarter of days in one version; one audit row a day."""
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     return incremental.load_days(wh, read_table(spark, folder, TRANSACTIONS), dim_customer(spark, folder), days_per_commit)
 
