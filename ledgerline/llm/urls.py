@@ -1,8 +1,8 @@
 """URL filter: hand-written rules first, then templates of paths that are mostly bad.
 
 The paths of each host form a tree.  Segments that vary are replaced by wildcards: digits
-always, and all segments below a place that has many different ones.  What is left is a small
-tree of templates for every host.  Each template has a share of good urls among its labelled
+always, and the rare ones of a place that has many different ones.  A branch that holds a single path
+ends there, however long the path is.  What is left is a small tree of templates for every host.  Each template has a share of good urls among its labelled
 ones.  Neighbours whose shares do not differ beyond chance are merged, so that rare templates
 borrow the evidence of similar ones.  The share is smoothed, and templates below the limit are
 blocked.
@@ -46,39 +46,51 @@ def _by_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def templates(paths: DataFrame, most: int) -> DataFrame:
+def templates(paths: DataFrame, most: int, frequent: int) -> DataFrame:
     """Add ``template`` and ``parent`` to rows with ``host`` and ``segments``, level by level from
-    the root until no path has a further segment."""
+    the root until every path ends or is alone in its branch.
+
+    Rows are distinct paths, with the numbers of their ``good`` and ``bad`` urls.
+    """
     tree = paths.withColumns({"template": F.lit(""), "parent": F.lit("")})
-    depth = tree.agg(F.max(F.size("segments"))).first()[0] or 0
     done = tree.where(F.size("segments") == 0)
-    for level in range(depth):
-        tree = tree.where(F.size("segments") > level)
+    tree = tree.where(F.size("segments") > 0)
+    level = 0
+    while not tree.isEmpty():
         segment = F.get("segments", F.lit(level))
-        wide = (
-            tree.select("host", "template", segment.alias("segment"))
-            .distinct()
-            .groupBy(F.col("host").alias("wide_host"), F.col("template").alias("wide_template"))
-            .agg(F.count("*").alias("children"))
-            .where(F.col("children") > most)
+        children = tree.groupBy("host", "template", segment.alias("child")).agg(
+            F.count("*").alias("paths"), F.sum(F.col("good") + F.col("bad")).alias("urls")
+        )
+        place = Window.partitionBy("host", "template")
+        named = F.when((F.count("*").over(place) > most) & (F.col("urls") < frequent), F.lit("*")).otherwise(F.col("child"))
+        children = children.select(
+            F.col("host").alias("of_host"),
+            F.col("template").alias("of_template"),
+            F.col("child").alias("of_child"),
+            named.alias("name"),
+            (F.sum("paths").over(place) == 1).alias("alone"),
         )
-        here = (F.col("host") == F.col("wide_host")) & (F.col("template") == F.col("wide_template"))
-        name = F.when(F.col("children").isNotNull(), F.lit("*")).otherwise(segment)
-        tree = stored(
-            tree.join(wide, here, "left")
+        here = (F.col("host") == F.col("of_host")) & (F.col("template") == F.col("of_template")) & (segment == F.col("of_child"))
+        rest = F.array_join(F.slice("segments", level + 1, F.size("segments")), "/")
+        name = F.when(F.col("alone"), rest).otherwise(F.col("name"))
+        named_tree = (
+            tree.join(children, here)
             .withColumn("parent", F.col("template"))
             .withColumn("template", F.concat("template", F.lit("/"), name))
-            .drop("wide_host", "wide_template", "children"),
-            "url-templates",
+            .withColumn("ends", F.col("alone") | (F.size("segments") == level + 1))
+            .select(*tree.columns, "ends")
         )
-        done = done.unionByName(tree.where(F.size("segments") == level + 1))
+        level_done = stored(named_tree, "url-templates")
+        done = done.unionByName(level_done.where("ends").drop("ends"))
+        tree = level_done.where("not ends").drop("ends")
+        level += 1
     return done
 
 
 def purity(tree: DataFrame, strength: float) -> DataFrame:
     """The smoothed share of good urls of each template, after similar neighbours are merged."""
     leaves = tree.groupBy("host", "parent", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    # A place has a bounded number of templates, as wildcards replace larger numbers.
+    # A place has few templates for its urls, as wildcards replace rare segments where there are many.
     beside = Window.partitionBy("host", "parent").orderBy(F.col("bad") / (F.col("good") + F.col("bad")), "template")
     good, bad = F.lag("good").over(beside), F.lag("bad").over(beside)
     size, size_before = F.col("good") + F.col("bad"), good + bad
@@ -104,6 +116,7 @@ def judge_urls(
     limit: float = 0.4,
     strength: float = 4.0,
     most: int = 32,
+    frequent: int = 10,
 ) -> DataFrame:
     """Allow or block every url.
 
@@ -111,9 +124,10 @@ def judge_urls(
     row: ``page_id``, ``host``, ``path``, ``rule`` (the longest one that fits, else null),
     ``verdict`` (``allow`` or ``block``), ``template`` and ``purity``.
 
-    Urls that a rule decides are labelled by it, all others by ``bad_words``.  Templates are as
-    deep as their paths.  ``most`` is the number of segments in one place above which they vary.  ``strength`` is the number of urls, half of
-    them good, that smoothing adds.  A missing url, or one without ``://``, has an empty host
+    Urls that a rule decides are labelled by it, all others by ``bad_words``.  Where a place has more
+    than ``most`` different segments, those with less than ``frequent`` urls become one wildcard.
+    ``strength`` is the number of urls, half of them good, that smoothing adds.  Templates with a
+    purity of ``limit`` or less are blocked, so a bad url that is alone in its place is too.  A missing url, or one without ``://``, has an empty host
     and path; such rows share a template and are judged like others.
     """
     judged = (
@@ -129,11 +143,11 @@ def judge_urls(
         judged.groupBy("host", "segments").agg(F.sum("is_bad").alias("bad"), F.sum(1 - F.col("is_bad")).alias("good")),
         "url-shapes",
     )
-    tree = templates(shapes, most)
+    tree = templates(shapes, most, frequent)
     rated = tree.join(
         purity(tree, strength), (F.col("host") == F.col("of_host")) & (F.col("template") == F.col("of_template"))
     ).select(F.col("host").alias("of_host"), F.col("segments").alias("of_segments"), "template", "purity")
-    method = F.when(F.col("purity") < limit, "block").otherwise("allow")
+    method = F.when(F.col("purity") <= limit, "block").otherwise("allow")
     return judged.join(
         rated, (F.col("host") == F.col("of_host")) & (F.col("segments") == F.col("of_segments")), "left"
     ).select(
