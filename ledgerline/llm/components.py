@@ -27,6 +27,7 @@ def block_pairs(members: DataFrame, group: str, member: str, block: int, largest
         .withColumn("one", F.least("mine", "other"))
         .withColumn("two", F.greatest("mine", "other"))
         .drop("sized", "group_size", "group_blocks", "other")
+        .repartition(group, "one", "two")  # else all pairs of a group may stay in one task
     )
 
 
