@@ -426,14 +426,15 @@ def govern_run(spark: SparkSession, folder: str, run_id: int | None = None) -> D
     return spark.createDataFrame([], schemas.GOVERNANCE_AUDIT)
 
 
-def stage_unchecked(spark: SparkSession, folder: str, with_scores: bool) -> Warehouse:
+def stage_unchecked(spark: SparkSession, folder: str, with_scores: bool, quarantine: bool = False, feed: bool = False) -> Warehouse:
     """A warehouse holding the rule output of the exports as they are, without the key check.
 
     For analysis jobs that read the warehouse the rules make; the govern job itself refuses
-    to load tables that break a key.
+    to load tables that break a key.  ``quarantine`` stores the rejected transactions too, and
+    ``feed`` the score feed.
     """
     root = run_folder(spark, "warehouse")
-    c = cleanse(*_raw(spark, folder), keep_in=f"{root}/tagged")
+    c = cleanse(*_raw(spark, folder), keep_in=f"{root}/tagged" if quarantine else None)
     fact = c.fact
     if with_scores:
         fact = predictions.write_back_predictions(fact, read_table(spark, folder, SCORES))
@@ -443,9 +444,11 @@ def stage_unchecked(spark: SparkSession, folder: str, with_scores: bool) -> Ware
     written = staging.write("fact_transactions", fact)
     staging.write("dim_date", star.dim_date(written))
     staging.write("governance_audit", read_table(spark, folder, AUDIT))
-    staging.write("fraud_scores", read_table(spark, folder, SCORES))
-    columns = schemas.TRANSACTION_COLUMNS
-    staging.write("quarantine_transactions", quality.quarantine(c.tagged_transactions, quality.TRANSACTION_DEDUP, columns))
+    if feed:
+        staging.write("fraud_scores", read_table(spark, folder, SCORES))
+    if quarantine:
+        rejected = quality.quarantine(c.tagged_transactions, quality.TRANSACTION_DEDUP, schemas.TRANSACTION_COLUMNS)
+        staging.write("quarantine_transactions", rejected)
     staging.commit()
     return wh
 
@@ -470,7 +473,7 @@ def daily_load(spark: SparkSession, folder: str, days_per_commit: int = 92) -> D
 
 def score_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the forest, then score what the feed has missed with the stored one."""
-    wh = stage_unchecked(spark, folder, with_scores=False)
+    wh = stage_unchecked(spark, folder, with_scores=False, feed=True)
     jobs.train(wh)
     last = wh.table("fraud_scores").agg(F.max("scored_at")).first()[0]
     return jobs.score_backlog(wh, F.lit(last).cast("timestamp_ntz"))
