@@ -83,7 +83,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     it lies within the limits of its language."""
     trusted = read(spark, folder, "labels").where("quality = 1")
     documents = read(spark, folder, "documents").select("doc_id", "lang", "text")
-    return quality.judge(documents, trusted).drop("text")
+    return quality.judge(documents, trusted, keep_text=False)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

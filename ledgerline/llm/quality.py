@@ -1,13 +1,21 @@
 """Text quality from the perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of characters.  Characters are folded to
-a few dozen signs: small letters stay apart, capitals, digits and marks share signs.  So there
-are at most ``SIGNS ** ORDER`` n-grams, however much text is counted: the counts are summed in
-shards over all trusted text, and the finished table is small enough to be sent to every task.
-
-Perplexity limits are quantiles of the trusted texts, one pair for each language.  The fewer texts
-a language has, the more its limits follow those of all texts, taken as multiples of the typical
-perplexity of their language.
+The model is an interpolated modified Kneser-Ney model of characters, all kept apart.  Its counts
+lie in tables that Spark deals out by n-gram, and they grow with the text:
+
+1. Tasks count the n-grams of all documents; those that no trusted text has count zero.
+2. From the longest n-grams to single characters, every order is counted from the one above it.
+   Back up, each order's probabilities come from a join with those of the order below.
+3. Documents are put into blocks.  Each block asks for its distinct n-grams once, a join answers,
+   and the answers meet the texts of the block again.
+
+No text is judged by a model that has seen it: documents are dealt to two halves by their id, each
+half has counts of its own, and a text is read with the counts of the other half.  So trusted and
+other texts read alike, and quantiles of the trusted ones are fair limits for all.
+
+Limits are quantiles of the trusted texts, one pair for each language.  The fewer texts a language
+has, the more its limits follow those of all texts, taken as multiples of the typical perplexity of
+their language.
 """
 
 from __future__ import annotations
@@ -16,133 +24,220 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import text as T
-from ledgerline.llm.tables import return_memory, sent_if_small, stored
+from ledgerline.llm.tables import sent_if_small, stored
 
-ORDER = 4
-SIGNS = 40
+ORDER = 5
+HALVES = (0, 1)
 #: A text counts as if it had so many more characters of typical perplexity; without this, texts
 #: of a few words would often look odd by chance.
 TYPICAL = 100
 #: Trusted texts with which a language's own quantiles count half.
 HALFWAY = 200
+#: Bytes of text that ask for their distinct n-grams together.
+BLOCK_BYTES = 8 << 20
+
 
+def _hashes(points: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A hash of the ``ORDER`` characters from each place on."""
+    total = np.zeros(len(begin), np.uint64)
+    for place, factor in enumerate(T.numbers(ORDER, seed=5) | np.uint64(1)):
+        total += T.mixed((points[begin + place].astype(np.uint64) + np.uint64(1)) * factor)
+    return total
 
-def _signs() -> np.ndarray:
-    """The sign of every byte."""
-    table = np.full(256, 31, np.int64)  # marks
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[ord("A") : ord("Z") + 1] = 26
-    table[ord("0") : ord("9") + 1] = 27
-    table[32], table[ord("\n")], table[ord(".")], table[ord(",")] = 28, 29, 30, 32
-    table[0x80:0xC0] = 33 + np.arange(64) % 6  # later bytes of a character
-    table[0xC0:] = 39  # first bytes
-    return table
 
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all texts, where the n-gram of each one begins, and the first of each text.
 
-def grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For every byte, the number of the n-gram that ends there; texts start after line feeds."""
+    Every text starts after line feeds, so that its first character has an n-gram too.
+    """
+    points, starts = T.code_points(*T.utf8(texts))
     lead = ORDER - 1
-    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    place = np.arange(len(data)) + lead * (text + 1)
-    signs = np.full(len(data) + lead * (len(starts) - 1), 29, np.int64)
-    signs[place] = _signs()[data]
-    code = signs[place - lead]
-    for back in range(lead - 1, -1, -1):
-        code = code * SIGNS + signs[place - back]
-    return code
+    begin = np.arange(len(points)) + lead * np.repeat(np.arange(len(texts)), np.diff(starts))
+    padded = np.full(len(points) + lead * len(texts), ord("\n"), np.uint32)
+    padded[begin + lead] = points
+    return padded, begin, starts
+
+
+def _strings(grams: np.ndarray) -> pa.Array:
+    """Rows of ``ORDER`` characters as strings."""
+    size = 1 + (grams >= 0x80).astype(np.int32) + (grams >= 0x800) + (grams >= 0x10000)
+    ends = np.concatenate([[0], np.cumsum(size.sum(1))]).astype(np.int32)
+    data = np.ascontiguousarray(grams, "<u4").tobytes().decode("utf-32-le").encode()
+    return pa.StringArray.from_buffers(len(grams), pa.py_buffer(ends), pa.py_buffer(data))
+
+
+def _distinct(texts: pa.Array, halves: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of ``texts``, and how often the texts of each half have them."""
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    keys, grams, counts, row = [], [], [], 0
+    for piece in T.pieces(batch, "text"):
+        points, begin, starts = _windows(piece.column("text"))
+        key, sample, place = np.unique(_hashes(points, begin), return_index=True, return_inverse=True)
+        keys.append(key)
+        grams.append(points[begin[sample][:, None] + np.arange(ORDER)])
+        if halves is not None:
+            half = np.repeat(halves[row : row + piece.num_rows], np.diff(starts))
+            counts.append(np.stack([np.bincount(place[half == h], minlength=len(key)) for h in HALVES]))
+        row += piece.num_rows
+    if not keys:
+        return np.empty((0, ORDER), np.uint32), [np.empty(0, np.int64) for _ in HALVES]
+    key, sample, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    joined = np.concatenate(counts, 1) if counts else []
+    return np.concatenate(grams)[sample], [
+        np.bincount(place, weights=c, minlength=len(key)).astype(np.int64) for c in joined
+    ]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SIGNS**ORDER, np.int64)
     for batch in batches:
-        for piece in T.pieces(batch, "text"):
-            code, count = np.unique(grams(*T.utf8(piece.column("text"))), return_counts=True)
-            total[code] += count
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "count"])
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probabilities of the last sign of every n-gram, from the counts of all n-grams."""
-    counts = counts.reshape((SIGNS,) * ORDER)
-    levels = [counts]
-    while levels[-1].ndim > 1:  # lower orders count the signs that an n-gram is seen after
-        levels.append((levels[-1] > 0).sum(0))
-    share = np.full(SIGNS, 1 / SIGNS)
-    for count in reversed(levels):
-        once, twice, thrice, more = (max(int((count == k).sum()), 1) for k in (1, 2, 3, 4))
+        for block in T.pieces(batch, "text", BLOCK_BYTES):
+            half = block.column("counted").fill_null(-1).to_numpy(zero_copy_only=False)
+            grams, counts = _distinct(block.column("text"), half)
+            yield pa.RecordBatch.from_arrays([_strings(grams), *map(pa.array, counts)], names=["gram", "n0", "n1"])
+
+
+def _probabilities(level: DataFrame, order: int, shorter: DataFrame | None, signs: int) -> DataFrame:
+    """Add ``p0`` and ``p1`` to the counted n-grams of one order: how likely the last character is.
+
+    ``shorter`` has them for the order below; below single characters all ``signs`` are alike.
+    """
+    of_counts = [F.count_if(F.col(f"n{h}") == k).alias(f"n{h}_{k}") for h in HALVES for k in (1, 2, 3, 4)]
+    seen = level.agg(*of_counts).first()
+    context = Window.partitionBy(F.substring("gram", 1, order - 1))
+    if shorter is None:
+        found = level.withColumns({f"q{h}": F.lit(1 / signs) for h in HALVES})
+    else:
+        below = shorter.select(F.col("gram").alias("end"), *(F.col(f"p{h}").alias(f"q{h}") for h in HALVES))
+        found = level.withColumn("end", F.substring("gram", 2, order)).join(below, "end").drop("end")
+    for h in HALVES:
+        once, twice, thrice, more = (max(seen[f"n{h}_{k}"], 1) for k in (1, 2, 3, 4))
         base = once / (once + 2 * twice)
-        cut = [max(0.05, k - (k + 1) * base * b / a) for k, a, b in ((1, once, twice), (2, twice, thrice), (3, thrice, more))]
-        discount = np.select([count == 0, count == 1, count == 2], [0, cut[0], cut[1]], cut[2])
-        discount = np.minimum(discount, count)
-        total = count.sum(-1, keepdims=True)
-        left = np.where(total > 0, discount.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        share = (count - discount) / np.maximum(total, 1) + left * share
-    return np.log(np.maximum(share, 1e-12)).astype(np.float32).ravel()
-
-
-def fit(trusted: DataFrame) -> tuple[np.ndarray, float]:
-    """The model of the column ``text``: log probabilities of all n-grams, and their mean."""
-    counted = (
-        trusted.select("text")
-        .mapInArrow(_count, "gram long, count long")
-        .groupBy("gram")
-        .agg(F.sum("count").alias("count"))
-        .toPandas()
-    )
-    counts = np.zeros(SIGNS**ORDER, np.int64)
-    counts[counted["gram"].to_numpy(np.int64)] = counted["count"].to_numpy(np.int64)
-    table = kneser_ney(counts)
-    typical = float((counts * table).sum() / max(counts.sum(), 1))
-    del counted, counts
-    return_memory()
-    return table, typical
+        cuts = [k - (k + 1) * base * b / a for k, a, b in ((1, once, twice), (2, twice, thrice), (3, thrice, more))]
+        first, second, rest = (F.lit(min(max(0.05, cut), k)) for k, cut in enumerate(cuts, 1))
+        n = F.col(f"n{h}")
+        cut = F.when(n == 0, 0.0).when(n == 1, first).when(n == 2, second).otherwise(rest)
+        total = F.sum(n).over(context)
+        share = (n - cut + F.sum(cut).over(context) * F.col(f"q{h}")) / total
+        found = found.withColumn(f"p{h}", F.when(total > 0, share).otherwise(F.col(f"q{h}")))
+    return found.select("gram", *(f"p{h}" for h in HALVES))
 
 
-def perplexity(documents: DataFrame, model: tuple[np.ndarray, float], name: str) -> DataFrame:
-    """Add the column ``name``, the perplexity of ``text``, to ``documents``.
+def fit(documents: DataFrame) -> DataFrame:
+    """The model, for every n-gram of ``text``: ``gram`` and its probabilities ``p0`` and ``p1``.
 
-    Texts without characters get the perplexity of typical text.
+    ``counted`` is the half that a trusted text belongs to, and null for other texts.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in documents.columns if c != name]
+    sums = [F.sum(f"n{h}").alias(f"n{h}") for h in HALVES]
+    counted = documents.select("text", "counted").mapInArrow(_count, "gram string, n0 long, n1 long")
+    levels = [stored(counted.groupBy("gram").agg(*sums), "grams")]
+    for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the characters that they are seen after
+        kinds = [F.count_if(F.col(f"n{h}") > 0).alias(f"n{h}") for h in HALVES]
+        levels.append(stored(levels[-1].groupBy(F.substring("gram", 2, order).alias("gram")).agg(*kinds), "grams"))
+    signs, model = max(levels[-1].count(), 1), None
+    for order, level in enumerate(reversed(levels), 1):
+        model = _probabilities(level, order, model, signs)
+    return stored(model, "model")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number blocks of neighbouring documents."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for block in T.pieces(batch, "text", BLOCK_BYTES):
+            yield block.append_column("block", pa.array(np.full(block.num_rows, number)))
+            number += 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, typical = sent.value
-        for batch in batches:
-            for piece in T.pieces(batch, "text"):
-                data, starts = T.utf8(piece.column("text"))
-                total = np.concatenate([[0], np.cumsum(table[grams(data, starts)], dtype=np.float64)])
-                mean = (np.diff(total[starts]) + TYPICAL * typical) / (np.diff(starts) + TYPICAL)
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(np.exp(-mean))], names=[*names, name])
 
-    return documents.select(*names).mapInArrow(run, documents.select(*names).schema.add(name, "double"))
+def _asked(block: pa.Table) -> pa.Table:
+    grams, _ = _distinct(block["text"].combine_chunks())
+    return pa.table({"block": np.full(len(grams), block["block"][0].as_py()), "gram": _strings(grams)})
+
+
+def _read(documents: pa.Table, answers: pa.Table) -> pa.Table:
+    """Add the summed log probability and the number of the characters of each text."""
+    logs = np.zeros((len(HALVES), 0))
+    keys = np.empty(0, np.uint64)
+    if len(answers):
+        points = np.frombuffer("".join(answers["gram"].to_pylist()).encode("utf-32-le"), np.uint32)
+        keys = _hashes(points, np.arange(len(answers)) * ORDER)
+        order = np.argsort(keys)
+        keys = keys[order]
+        logs = np.log(np.stack([answers[f"p{h}"].to_numpy() for h in HALVES]))[:, order]
+    sums, sizes = [np.empty(0)], [np.empty(0, np.int64)]
+    for batch in documents.select(["text", "half"]).combine_chunks().to_batches():
+        for piece in T.pieces(batch, "text"):
+            points, begin, starts = _windows(piece.column("text"))
+            wanted = _hashes(points, begin)
+            place = np.searchsorted(keys, wanted)
+            if len(wanted) and (place.max() >= len(keys) or (keys[place] != wanted).any()):
+                raise ValueError("documents changed while they were read; store them first")
+            other = 1 - np.repeat(piece.column("half").to_numpy(), np.diff(starts))
+            total = np.concatenate([[0.0], np.cumsum(logs[other, place])])
+            sums.append(np.diff(total[starts]))
+            sizes.append(np.diff(starts))
+    result = documents.drop_columns(["block", "half"])
+    return result.append_column("log", pa.array(np.concatenate(sums))).append_column("size", pa.array(np.concatenate(sizes)))
+
+
+def perplexity(documents: DataFrame, trusted_ids: DataFrame, name: str, keep_text: bool = True) -> DataFrame:
+    """Add ``name``, the perplexity of ``text``, and ``trusted`` in front of it, to ``documents``.
+
+    The result is stored.  Texts without characters get the perplexity of typical text.
+    """
+    names = [c for c in documents.columns if c != "text"]
+    ids = stored(trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct(), "trusted-ids")
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
+    # Other columns travel under numbers, so that no name of theirs clashes.
+    source = documents.join(sent_if_small(ids), F.col("doc_id") == F.col("id"), "left").select(
+        *(F.col(c).alias(f"c{k}") for k, c in enumerate(names)),
+        F.col("id").isNotNull().alias("trusted"), half.alias("half"), "text",
+    )
+    model = fit(source.select("text", F.when(F.col("trusted"), F.col("half")).alias("counted")))
+    shards = max(16, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Both uses of the blocks read this one exchange.
+    blocks = source.mapInArrow(_blocks, source.select("*").schema.add("block", "long")).repartition(shards, "block")
+    asked = blocks.select("block", "text").groupBy("block").applyInArrow(_asked, "block long, gram string")
+    answers = asked.join(model, "gram").select("block", "gram", "p0", "p1")
+    schema = source.drop("half").schema.add("log", "double").add("size", "long")
+    read = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_read, schema)
+    read = stored(read if keep_text else read.drop("text"), "read")
+    usual = read.where("trusted").agg(F.sum("log") / F.sum("size")).first()[0] or 0.0
+    value = F.exp(-(F.col("log") + TYPICAL * usual) / (F.col("size") + TYPICAL))
+    columns = {c: F.col(f"c{k}") for k, c in enumerate(names)} | ({"text": F.col("text")} if keep_text else {})
+    return read.select(
+        *(columns[c].alias(c) for c in documents.columns if c in columns), F.col("trusted").alias(name + "_trusted"), value.alias(name)
+    )
 
 
 def judge(
-    documents: DataFrame, trusted_ids: DataFrame, low: float = 0.0005, high: float = 0.995, margin: float = 0.1, prefix: str = ""
+    documents: DataFrame,
+    trusted_ids: DataFrame,
+    low: float = 0.0005,
+    high: float = 0.995,
+    margin: float = 0.1,
+    prefix: str = "",
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``perplexity``, ``lowest``, ``highest`` and ``good`` to ``documents``.
 
-    ``documents`` needs ``doc_id``, ``text`` and ``lang`` and keeps its other columns; the names
-    of the new columns start with ``prefix``, and columns that have them already are replaced.
-    ``trusted_ids`` has the ``doc_id`` of the documents whose text is trusted; all of it is
-    counted.  A document is good if its perplexity lies between the quantiles ``low`` and
-    ``high`` of the trusted texts of its language, widened by the share ``margin``, as texts that
-    the model has not seen read a little worse.  A missing language, or one without trusted
-    texts, uses those of all trusted texts.  Missing and empty texts count as typical and are
-    good.  Without any trusted text every document is good.
+    ``documents`` needs ``doc_id``, ``text`` and ``lang`` and keeps its other columns, ``text`` only
+    with ``keep_text``; the names of the new columns start with ``prefix``, and columns that have
+    them already are replaced.  ``trusted_ids`` has the ``doc_id`` of the documents whose text is
+    trusted; all of it is counted.  A document is good if its perplexity lies between the quantiles
+    ``low`` and ``high`` of the trusted texts of its language, widened by the share ``margin``.  A
+    missing language, or one without trusted texts, uses those of all trusted texts.  Missing and
+    empty texts count as typical and are good.  Without any trusted text every document is good.
     """
     value, lowest, highest, good = (prefix + c for c in ("perplexity", "lowest", "highest", "good"))
-    documents = documents.drop(value, lowest, highest, good)
-    ids = sent_if_small(stored(trusted_ids.select("doc_id").distinct(), "trusted-ids"))
-    trusted = documents.select("doc_id", "lang", "text").join(ids, "doc_id", "left_semi")
-    model = fit(trusted)
-    scored = stored(perplexity(trusted, model, value).select("lang", value), "trusted-perplexity")
+    trusted = value + "_trusted"
+    documents = documents.drop(value, lowest, highest, good, trusted)
+    read = perplexity(documents, trusted_ids, value, keep_text)
+    scored = read.where(trusted).select("lang", value)
     between = F.percentile_approx(value, [low, high], 20_000)
     overall = scored.agg(between).first()[0] or [0.0, float("inf")]
     by_language = scored.where("lang is not null").groupBy(F.col("lang").alias("_of_lang"))
@@ -156,9 +251,8 @@ def judge(
     limits = languages.select("_of_lang", F.array(*blended).alias("_limits"))
     chosen = F.coalesce("_limits", F.array(*map(F.lit, overall)))
     return (
-        perplexity(documents, model, value)
-        .join(limits, F.col("lang") == F.col("_of_lang"), "left")
+        read.join(limits, F.col("lang") == F.col("_of_lang"), "left")
         .withColumns({lowest: chosen[0] / (1 + margin), highest: chosen[1] * (1 + margin)})
-        .withColumn(good, F.col(value).between(F.col(lowest), F.col(highest)))
-        .drop("_of_lang", "_limits")
+        .withColumn(good, F.col(value).between(F.col(lowest), F.col(highest)) | (F.lit(overall[1]) == float("inf")))
+        .drop("_of_lang", "_limits", trusted)
     )
