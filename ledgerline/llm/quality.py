@@ -6,8 +6,8 @@ lie in tables that Spark deals out by n-gram, and they grow with the text:
 1. Tasks count the n-grams of all documents; those that no trusted text has count zero.
 2. From the longest n-grams to single characters, every order is counted from the one above it.
    Back up, each order's probabilities come from a join with those of the order below.
-3. Documents are put into blocks.  Each block asks for its distinct n-grams once, a join answers,
-   and the answers meet the texts of the block again.
+3. Texts are read where they lie, with a table of the most frequent n-grams, which has a fixed
+   size.  All other n-grams of a text leave it and join the full table; texts do not move.
 
 No text is judged by a model that has seen it: documents are dealt to two halves by their id, each
 half has counts of its own, and a text is read with the counts of the other half.  So trusted and
@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ledgerline.llm import text as T
-from ledgerline.llm.tables import sent_if_small, stored
+from ledgerline.llm.tables import return_memory, sent_if_small, stored
 
 ORDER = 5
 HALVES = (0, 1)
@@ -38,8 +39,10 @@ HALVES = (0, 1)
 TYPICAL = 100
 #: Trusted texts with which a language's own quantiles count half.
 HALFWAY = 200
-#: Bytes of text that ask for their distinct n-grams together.
+#: Bytes of text whose n-grams a task counts before it passes them on.
 BLOCK_BYTES = 8 << 20
+#: At most so many n-grams are sent to every task; others are joined.
+FREQUENT = 1 << 19
 
 
 def _hashes(points: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -71,34 +74,27 @@ def _strings(grams: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(grams), pa.py_buffer(ends), pa.py_buffer(data))
 
 
-def _distinct(texts: pa.Array, halves: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct n-grams of ``texts``, and how often the texts of each half have them."""
-    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
-    keys, grams, counts, row = [], [], [], 0
-    for piece in T.pieces(batch, "text"):
+def _counted(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The distinct n-grams of a block: how often they occur, and how often in each trusted half."""
+    keys, grams, counts = [], [], []
+    for piece in T.pieces(block, "text"):
         points, begin, starts = _windows(piece.column("text"))
         key, sample, place = np.unique(_hashes(points, begin), return_index=True, return_inverse=True)
+        half = np.repeat(piece.column("counted").fill_null(-1).to_numpy(zero_copy_only=False), np.diff(starts))
         keys.append(key)
         grams.append(points[begin[sample][:, None] + np.arange(ORDER)])
-        if halves is not None:
-            half = np.repeat(halves[row : row + piece.num_rows], np.diff(starts))
-            counts.append(np.stack([np.bincount(place[half == h], minlength=len(key)) for h in HALVES]))
-        row += piece.num_rows
-    if not keys:
-        return np.empty((0, ORDER), np.uint32), [np.empty(0, np.int64) for _ in HALVES]
+        counts.append([np.bincount(place[chosen], minlength=len(key)) for chosen in (half > -2, half == 0, half == 1)])
     key, sample, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    joined = np.concatenate(counts, 1) if counts else []
-    return np.concatenate(grams)[sample], [
-        np.bincount(place, weights=c, minlength=len(key)).astype(np.int64) for c in joined
-    ]
+    sums = [np.bincount(place, weights=c, minlength=len(key)).astype(np.int64) for c in np.concatenate(counts, 1)]
+    return pa.RecordBatch.from_arrays(
+        [_strings(np.concatenate(grams)[sample]), *map(pa.array, sums)], names=["gram", "uses", "n0", "n1"]
+    )
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in T.pieces(batch, "text", BLOCK_BYTES):
-            half = block.column("counted").fill_null(-1).to_numpy(zero_copy_only=False)
-            grams, counts = _distinct(block.column("text"), half)
-            yield pa.RecordBatch.from_arrays([_strings(grams), *map(pa.array, counts)], names=["gram", "n0", "n1"])
+            yield _counted(block)
 
 
 def _probabilities(level: DataFrame, order: int, shorter: DataFrame | None, signs: int) -> DataFrame:
@@ -124,16 +120,16 @@ def _probabilities(level: DataFrame, order: int, shorter: DataFrame | None, sign
         total = F.sum(n).over(context)
         share = (n - cut + F.sum(cut).over(context) * F.col(f"q{h}")) / total
         found = found.withColumn(f"p{h}", F.when(total > 0, share).otherwise(F.col(f"q{h}")))
-    return found.select("gram", *(f"p{h}" for h in HALVES))
+    return found.select("gram", *(c for c in level.columns if c == "uses"), *(f"p{h}" for h in HALVES))
 
 
 def fit(documents: DataFrame) -> DataFrame:
-    """The model, for every n-gram of ``text``: ``gram`` and its probabilities ``p0`` and ``p1``.
+    """The model, for every n-gram of ``text``: ``gram``, ``uses`` and its probabilities ``p0`` and ``p1``.
 
     ``counted`` is the half that a trusted text belongs to, and null for other texts.
     """
-    sums = [F.sum(f"n{h}").alias(f"n{h}") for h in HALVES]
-    counted = documents.select("text", "counted").mapInArrow(_count, "gram string, n0 long, n1 long")
+    sums = [F.sum(c).alias(c) for c in ("uses", "n0", "n1")]
+    counted = documents.select("text", "counted").mapInArrow(_count, "gram string, uses long, n0 long, n1 long")
     levels = [stored(counted.groupBy("gram").agg(*sums), "grams")]
     for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the characters that they are seen after
         kinds = [F.count_if(F.col(f"n{h}") > 0).alias(f"n{h}") for h in HALVES]
@@ -144,44 +140,56 @@ def fit(documents: DataFrame) -> DataFrame:
     return stored(model, "model")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number blocks of neighbouring documents."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for block in T.pieces(batch, "text", BLOCK_BYTES):
-            yield block.append_column("block", pa.array(np.full(block.num_rows, number)))
-            number += 1
-
-
-def _asked(block: pa.Table) -> pa.Table:
-    grams, _ = _distinct(block["text"].combine_chunks())
-    return pa.table({"block": np.full(len(grams), block["block"][0].as_py()), "gram": _strings(grams)})
-
-
-def _read(documents: pa.Table, answers: pa.Table) -> pa.Table:
-    """Add the summed log probability and the number of the characters of each text."""
-    logs = np.zeros((len(HALVES), 0))
-    keys = np.empty(0, np.uint64)
-    if len(answers):
-        points = np.frombuffer("".join(answers["gram"].to_pylist()).encode("utf-32-le"), np.uint32)
-        keys = _hashes(points, np.arange(len(answers)) * ORDER)
-        order = np.argsort(keys)
-        keys = keys[order]
-        logs = np.log(np.stack([answers[f"p{h}"].to_numpy() for h in HALVES]))[:, order]
-    sums, sizes = [np.empty(0)], [np.empty(0, np.int64)]
-    for batch in documents.select(["text", "half"]).combine_chunks().to_batches():
-        for piece in T.pieces(batch, "text"):
-            points, begin, starts = _windows(piece.column("text"))
-            wanted = _hashes(points, begin)
-            place = np.searchsorted(keys, wanted)
-            if len(wanted) and (place.max() >= len(keys) or (keys[place] != wanted).any()):
-                raise ValueError("documents changed while they were read; store them first")
-            other = 1 - np.repeat(piece.column("half").to_numpy(), np.diff(starts))
-            total = np.concatenate([[0.0], np.cumsum(logs[other, place])])
-            sums.append(np.diff(total[starts]))
-            sizes.append(np.diff(starts))
-    result = documents.drop_columns(["block", "half"])
-    return result.append_column("log", pa.array(np.concatenate(sums))).append_column("size", pa.array(np.concatenate(sizes)))
+def _frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent n-grams, and their log probabilities under both halves."""
+    rank = F.floor(4 * F.log2("uses"))
+    least = float("inf")
+    room = FREQUENT
+    for row in sorted(model.groupBy(rank.alias("rank")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["rank"]
+    found = model.where(rank >= least).select("gram", "p0", "p1").toArrow()
+    points = np.frombuffer("".join(found["gram"].to_pylist()).encode("utf-32-le"), np.uint32)
+    keys = _hashes(points, np.arange(len(found)) * ORDER)
+    order = np.argsort(keys)
+    logs = np.log(np.stack([found[f"p{h}"].to_numpy() for h in HALVES]))[:, order]
+    return keys[order], logs
+
+
+def _reader(sent, keep_text: bool):
+    """Add to each document a number of its own, the summed log probability of its frequent
+    n-grams, how many characters it has, and its other n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, logs = sent.value
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for piece in T.pieces(batch, "text"):
+                points, begin, starts = _windows(piece.column("text"))
+                wanted = _hashes(points, begin)
+                place = np.searchsorted(keys, wanted)
+                place[place == len(keys)] = 0
+                known = keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
+                other = 1 - np.repeat(piece.column("half").to_numpy(), np.diff(starts))
+                value = np.zeros(len(wanted))
+                value[known] = logs[other[known], place[known]]
+                total = np.concatenate([[0.0], np.cumsum(value)])
+                rare = np.flatnonzero(~known)
+                grams = _strings(points[begin[rare][:, None] + np.arange(ORDER)])
+                ends = pa.array(np.searchsorted(rare, starts), pa.int32())
+                added = {
+                    "row": pa.array(np.arange(row, row + piece.num_rows)),
+                    "log": pa.array(np.diff(total[starts])),
+                    "size": pa.array(np.diff(starts)),
+                    "rare": pa.ListArray.from_arrays(ends, grams),
+                }
+                row += piece.num_rows
+                kept = {c: piece.column(c) for c in piece.schema.names if keep_text or c != "text"}
+                yield pa.RecordBatch.from_pydict(kept | added)
+
+    return run
 
 
 def perplexity(documents: DataFrame, trusted_ids: DataFrame, name: str, keep_text: bool = True) -> DataFrame:
@@ -198,14 +206,16 @@ def perplexity(documents: DataFrame, trusted_ids: DataFrame, name: str, keep_tex
         F.col("id").isNotNull().alias("trusted"), half.alias("half"), "text",
     )
     model = fit(source.select("text", F.when(F.col("trusted"), F.col("half")).alias("counted")))
-    shards = max(16, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Both uses of the blocks read this one exchange.
-    blocks = source.mapInArrow(_blocks, source.select("*").schema.add("block", "long")).repartition(shards, "block")
-    asked = blocks.select("block", "text").groupBy("block").applyInArrow(_asked, "block long, gram string")
-    answers = asked.join(model, "gram").select("block", "gram", "p0", "p1")
-    schema = source.drop("half").schema.add("log", "double").add("size", "long")
-    read = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_read, schema)
-    read = stored(read if keep_text else read.drop("text"), "read")
+    sent = documents.sparkSession.sparkContext.broadcast(_frequent(model))
+    return_memory()
+    schema = (source if keep_text else source.drop("text")).select("*").schema
+    schema = schema.add("row", "long").add("log", "double").add("size", "long").add("rare", ArrayType(StringType()))
+    read = stored(source.mapInArrow(_reader(sent, keep_text), schema), "read")
+    # Rows got their numbers in the stored table, so they stay the same however often it is read.
+    rare = read.select("row", "half", F.explode("rare").alias("gram")).join(model, "gram")
+    rest = rare.groupBy("row").agg(F.sum(F.log(F.when(F.col("half") == 0, F.col("p1")).otherwise(F.col("p0")))).alias("rest"))
+    rest = sent_if_small(stored(rest, "rare-grams"))
+    read = read.drop("rare").join(rest, "row", "left").withColumn("log", F.col("log") + F.coalesce("rest", F.lit(0.0)))
     usual = read.where("trusted").agg(F.sum("log") / F.sum("size")).first()[0] or 0.0
     value = F.exp(-(F.col("log") + TYPICAL * usual) / (F.col("size") + TYPICAL))
     columns = {c: F.col(f"c{k}") for k, c in enumerate(names)} | ({"text": F.col("text")} if keep_text else {})
