@@ -45,13 +45,12 @@ def _stored(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(f"{out}/tagged")
 
 
-def _first_copies(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """The distinct rows of ``batch`` that no earlier batch holds."""
+def _first_copies(batch: DataFrame, batch_id: int, out: str, first, last) -> DataFrame:
+    """The distinct rows of ``batch``, extracted from ``first`` to ``last``, that no earlier batch holds."""
     rows = batch.dropDuplicates(schemas.TRANSACTION_COLUMNS)
     if batch_id == 0:
         return rows
     time = F.col("extracted_at")
-    first, last = batch.agg(F.min(time), F.max(time)).first()
     here = time.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")) | time.isNull()
     earlier = _stored(batch.sparkSession, out).where((F.col("batch") < batch_id) & here)
     new, old = rows.alias("new"), earlier.alias("old")
@@ -85,11 +84,13 @@ def run_transaction_stream(
     known = spark.read.parquet(customers).withColumn(quality.KNOWN_CUSTOMER, F.lit(True))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = _tag(_first_copies(batch, batch_id, out), known, hot_keys(batch, "customer_id"))
+        time = F.col("extracted_at")
+        n_rows, first, last = batch.agg(F.count(F.lit(1)), F.min(time), F.max(time)).first()
+        tagged = _tag(_first_copies(batch, batch_id, out, first, last), known, hot_keys(batch, "customer_id"))
         tagged = tagged.select(*schemas.TRANSACTION_COLUMNS, "date_id", quality.FAILED)
         tagged.write.mode("overwrite").parquet(f"{out}/tagged/batch={batch_id}")
-        batch.agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
-
+        counted = spark.createDataFrame([(n_rows,)], "n_rows long").coalesce(1)
+        counted.write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
         _add_volume(spark, out, batch_id)
 
     source = spark.readStream.schema(schemas.RAW_TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch)
