@@ -5,7 +5,8 @@ several rules is charged to the first.  Instead of materialising a frame per rul
 list is evaluated as one plan:
 
 1. ``groupBy(all columns).count()`` removes exact copies and keeps how many there were
-   (partial aggregation collapses copies on each task before the shuffle);
+   (customer copies collapse on each task before the shuffle; transactions are dealt by customer first,
+   which spares the customer rule a shuffle of its own);
 2. each row is tagged with the first rule it fails, in a single ``CASE`` chain in which a
    null test counts as a failure;
 3. a fill rule counts the rows it repairs among those that no earlier rule rejected.
@@ -25,7 +26,7 @@ from ledgerline import schemas
 from ledgerline.functions.dates import parse_date_text
 from ledgerline.functions.numbers import pct_half_up
 from ledgerline.operators.expand import repeat_rows
-from ledgerline.operators.joins import hot_key_join
+from ledgerline.operators.joins import SALT, hot_key_join, hot_keys, with_salt
 
 COPIES = "_copies"
 FAILED = "failed_rule"
@@ -263,10 +264,13 @@ def tag_transactions(raw_transactions: DataFrame, passing_customers: DataFrame,
     ``passing_customers`` are the customers that survived C1 to C4; a transaction whose
     customer was rejected becomes an orphan.  ``hot`` lists customer ids that hold a large
     share of the transactions (see :func:`ledgerline.operators.joins.hot_keys`).
+
+    Rows are dealt by customer once, which serves both the search for copies and the join.
     """
-    distinct = raw_transactions.select(*schemas.TRANSACTION_COLUMNS).groupBy(*schemas.TRANSACTION_COLUMNS).agg(
-        F.count(F.lit(1)).alias(COPIES)
-    )
+    if hot is None:
+        hot = hot_keys(raw_transactions, "customer_id")
+    dealt = with_salt(raw_transactions.select(*schemas.TRANSACTION_COLUMNS), "customer_id", hot).repartition("customer_id", SALT)
+    distinct = dealt.groupBy(*schemas.TRANSACTION_COLUMNS, SALT).agg(F.count(F.lit(1)).alias(COPIES))
     dated = distinct.withColumn("date_id", parse_date_text(F.col("transaction_date")))
     known = (
         passing_customers.select("customer_id")

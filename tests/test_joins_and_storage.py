@@ -155,3 +155,23 @@ def test_refused_load_leaves_its_rejected_rows_and_no_tables(spark):
     assert not result.ok and wh.manifest() == {}
     assert [r.customer_id for r in spark.read.parquet(f"{result.report_folder}/quarantine_customers").collect()] == ["C2"]
     assert [r.transaction_id for r in spark.read.parquet(f"{result.report_folder}/quarantine_transactions").collect()] == ["T1"]
+
+
+def test_transactions_are_dealt_once_for_copies_and_customers(spark):
+    from ledgerline import schemas
+    from ledgerline.operators import quality
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Made up for the test: copies of a hot customer's rows, and rows without a customer.
+        rows = [(f"T{k % 50}", ["A", "B", None][k % 3], "2024-01-05", "Deposit", 1.0, "B1", 0, None) for k in range(300)]
+        customers = spark.createDataFrame([("A",), ("A",)], "customer_id string")
+        tagged = quality.tag_transactions(spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS), customers, hot=["A"])
+        moves = [line for line in tagged._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+        assert len(moves) == 3, moves  # the transactions once; customer ids to make them distinct, and for the join
+        found = {(r.transaction_id, r.customer_id): (r[quality.COPIES], r[quality.FAILED]) for r in tagged.collect()}
+        assert len(found) == tagged.count() == 150
+        assert all(n == 2 and failed == (None if customer == "A" else "T5") for (_, customer), (n, failed) in found.items())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
