@@ -51,3 +51,8 @@ def test_recall_threshold_is_consistent(spark, fitted):
     if row.threshold < 0.99:
         higher = test.where(F.col("p_fraud") >= F.lit(round(row.threshold + 0.01, 2)))
         assert higher.where(F.col("fraud_label") == 1).count() / positives < 0.80
+
+
+def test_trees_are_fitted_a_few_at_a_time(fitted):
+    _, f = fitted
+    assert [len(group.trees) for group in f.forest.groups.stages] == [25] * 4
