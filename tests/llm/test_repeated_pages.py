@@ -1,4 +1,4 @@
-"""Pages without an article element that were crawled more than once; made up for these tests."""
+"""Pages that share text with others of their host; made up for these tests."""
 
 import random
 
@@ -23,6 +23,17 @@ def test_copies_keep_their_text(spark):
     ]
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<article><div>Read in 5 minutes</div><h1>{0}</h1><p>A quote that both have.</p><p>{0} story,<br>told.</p></article>"
+    given = [(k, f"http://h/p/{k}", page.format(name)) for k, name in enumerate(("First", "Second"))]
+    given.append((2, "http://other/p/2", page.format("Third")))
+    found = html.main_text(spark.createDataFrame(given, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [
+        (0, "First A quote that both have. First story, told."), (1, "Second A quote that both have. Second story, told."),
+        (2, "Read in 5 minutes Third A quote that both have. Third story, told."),
+    ]
+
+
 def test_comments_and_teasers_are_no_article(spark):
     page = (
         "<aside><article><p>Teaser</p></article></aside><article id=post><h1>Title</h1><p>Story</p></article>"
