@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerline.operators import corrections, quality, star
 from ledgerline.operators.joins import hot_keys
+from ledgerline.sources.warehouse import COMPRESSION
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def cleanse(
     def kept(df: DataFrame, name: str) -> DataFrame:
         if keep_in is None:
             return df
-        df.write.parquet(f"{keep_in}/{name}")
+        df.write.parquet(f"{keep_in}/{name}", compression=COMPRESSION)
         return df.sparkSession.read.parquet(f"{keep_in}/{name}")
 
     if hot is None:

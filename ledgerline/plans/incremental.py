@@ -19,7 +19,7 @@ from ledgerline.functions.numbers import pct_half_up
 from ledgerline.operators import quality, star
 from ledgerline.operators.joins import broadcast_if_small, hot_key_join
 from ledgerline.operators.quality import COPIES, FAILED
-from ledgerline.sources.warehouse import Snapshot, Warehouse, part_of
+from ledgerline.sources.warehouse import COMPRESSION, Snapshot, Warehouse, part_of
 
 FACT = "fact_transactions"
 AUDIT = "daily_audit"
@@ -31,7 +31,7 @@ VERSION = ["extracted_at", "first_date"]
 
 def _kept(df: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
     path = f"{warehouse.root}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.parquet(path)
 
 

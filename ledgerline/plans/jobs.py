@@ -21,7 +21,7 @@ from ledgerline.operators import audit, masking, model, predictions, profiling,
 from ledgerline.plans import modelling
 from ledgerline.plans.cleanse import Cleansed, cleanse
 from ledgerline.sources.files import write_json_records
-from ledgerline.sources.warehouse import Snapshot, Staging, Warehouse
+from ledgerline.sources.warehouse import COMPRESSION, Snapshot, Staging, Warehouse
 
 STAR_TABLES = ["dim_customer", "dim_date", "fact_transactions"]
 
@@ -185,9 +185,9 @@ def export_masked(snap: Snapshot, folder: str, secret: str) -> DataFrame:
     """Write the fact and the customers to the new ``folder`` with ``customer_token`` in place of the
     customer's id, and without names; returns the fact as exported."""
     customers = snap.table("dim_customer").drop("name")
-    masking.with_tokens(customers, "customer_id", secret, "customer_token").write.parquet(f"{folder}/dim_customer")
+    masking.with_tokens(customers, "customer_id", secret, "customer_token").write.parquet(f"{folder}/dim_customer", compression=COMPRESSION)
     fact = masking.with_tokens(snap.table("fact_transactions"), "customer_id", secret, "customer_token")
-    fact.write.parquet(f"{folder}/fact_transactions")
+    fact.write.parquet(f"{folder}/fact_transactions", compression=COMPRESSION)
     return snap.spark.read.parquet(f"{folder}/fact_transactions")
 
 

@@ -35,6 +35,9 @@ PARTS = {
     "quarantine_transactions": ("failed_rule", None),
 }
 
+#: Smaller files than by Spark's usual codec; tokens and ids hardly shrink with that one.
+COMPRESSION = "zstd"
+
 LOG = "version long, table_name string, part string, path string"
 
 
@@ -151,11 +154,11 @@ class Staging:
             df = df.select(*typed, *extra)
         path = f"{self.folder}/{name}-{uuid.uuid4().hex[:6]}"
         if name not in PARTS:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=COMPRESSION)
             return {"": [path]}
         # Few files a part, and large parts still written by many tasks.
         dealt = df.withColumn("_part", part_of(name)).hint("rebalance", F.col("_part"))
-        dealt.write.partitionBy("_part").parquet(path)
+        dealt.write.partitionBy("_part").parquet(path, compression=COMPRESSION)
         schema = T.StructType([*df.schema.fields, T.StructField("_part", T.StringType())])
         found = self.warehouse.spark.read.schema(schema).parquet(path).select("_part").distinct().collect()
         return {row[0]: [f"{path}/_part={row[0]}"] for row in found}

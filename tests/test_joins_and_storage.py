@@ -175,3 +175,9 @@ def test_transactions_are_dealt_once_for_copies_and_customers(spark):
         assert all(n == 2 and failed == (None if customer == "A" else "T5") for (_, customer), (n, failed) in found.items())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_tables_are_stored_in_small_files(spark, tmp_path):
+    staging = Warehouse(spark, f"{tmp_path}/warehouse").begin()
+    stored = staging.write("numbers", spark.range(3))
+    assert stored.count() == 3 and all(".zstd." in path for path in stored.inputFiles())
