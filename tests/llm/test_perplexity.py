@@ -2,8 +2,12 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +63,15 @@ def test_perplexity_equals_a_plain_count(spark, monkeypatch):
         expected = math.exp(-(logs[k] + 100 * usual) / (len(text or "") + 100))
         assert found[k].value == pytest.approx(expected, rel=1e-9)
         assert (found[k].text, found[k].row) == (text, k)
+
+
+def test_counting_takes_little_memory():
+    rng = np.random.default_rng(2)
+    texts = ["".join(map(chr, rng.integers(97, 123, 4000))) for _ in range(2000)]  # made up: most n-grams are new
+    batch = pa.RecordBatch.from_pydict({"text": texts, "counted": pa.array([k % 2 for k in range(2000)], pa.int32())})
+    tracemalloc.start()
+    uses = sum(pc.sum(found.column("uses")).as_py() for found in quality._count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert uses == 2000 * 4000
+    assert peak < 300e6
