@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_label, parse_date_text
 from ledgerline.functions.numbers import money_sum, money_sum_where, pct_half_up
-from ledgerline.operators.joins import hot_key_join
+from ledgerline.operators.joins import dealt, hot_key_join
 
 
 def monthly_volume(fact: DataFrame) -> DataFrame:
@@ -205,7 +205,9 @@ def resend_corrections(transactions: DataFrame) -> DataFrame:
     counts as a missing amount, which differs from any number.
     """
     amount = F.when(~F.isnan("amount"), F.col("amount"))
-    versions = transactions.groupBy("transaction_id", "extracted_at").agg(F.first(amount).alias("amount"))
+    rows = transactions.select("transaction_id", "extracted_at", amount.alias("amount"))
+    once = dealt(rows, "transaction_id", rows=transactions.count())  # serves both groupings
+    versions = once.groupBy("transaction_id", "extracted_at").agg(F.first("amount").alias("amount"))
     some_missing = F.col("_present").between(1, F.col("n_versions") - 1)
     return (
         versions.groupBy("transaction_id")
