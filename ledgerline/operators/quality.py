@@ -26,7 +26,7 @@ from ledgerline import schemas
 from ledgerline.functions.dates import parse_date_text
 from ledgerline.functions.numbers import pct_half_up
 from ledgerline.operators.expand import repeat_rows
-from ledgerline.operators.joins import SALT, hot_key_join, hot_keys, with_salt
+from ledgerline.operators.joins import SALT, dealt, hot_key_join, hot_keys, with_salt
 
 COPIES = "_copies"
 FAILED = "failed_rule"
@@ -258,19 +258,22 @@ def clean_customers(tagged_customers: DataFrame) -> DataFrame:
     return kept_rows(tagged_customers, customer_rules(), schemas.CUSTOMER_COLUMNS)
 
 
-def tag_transactions(raw_transactions: DataFrame, passing_customers: DataFrame, hot: list | None = None) -> DataFrame:
+def tag_transactions(
+    raw_transactions: DataFrame, passing_customers: DataFrame, hot: list | None = None, rows: int = 0
+) -> DataFrame:
     """Distinct transaction rows tagged by T1 to T5, with the parsed ``date_id``.
 
     ``passing_customers`` are the customers that survived C1 to C4; a transaction whose
     customer was rejected becomes an orphan.  ``hot`` lists customer ids that hold a large
     share of the transactions (see :func:`ledgerline.operators.joins.hot_keys`).
 
-    Rows are dealt by customer once, which serves both the search for copies and the join.
+    Rows are dealt by customer once, which serves both the search for copies and the join.  ``rows``,
+    how many there are, matters for large tables only (see :func:`ledgerline.operators.joins.dealt`).
     """
     if hot is None:
         hot = hot_keys(raw_transactions, "customer_id")
-    dealt = with_salt(raw_transactions.select(*schemas.TRANSACTION_COLUMNS), "customer_id", hot).repartition("customer_id", SALT)
-    distinct = dealt.groupBy(*schemas.TRANSACTION_COLUMNS, SALT).agg(F.count(F.lit(1)).alias(COPIES))
+    salted = with_salt(raw_transactions.select(*schemas.TRANSACTION_COLUMNS), "customer_id", hot)
+    distinct = dealt(salted, "customer_id", SALT, rows=rows).groupBy(*schemas.TRANSACTION_COLUMNS, SALT).agg(F.count(F.lit(1)).alias(COPIES))
     dated = distinct.withColumn("date_id", parse_date_text(F.col("transaction_date")))
     known = (
         passing_customers.select("customer_id")

@@ -68,7 +68,7 @@ def cleanse(
         tagged_c = kept(corrections.hold_back_customers(tagged_c), "customers-resolved")
         rules_c = rules_c + corrections.customer_rules()
     dim_customer = quality.clean_customers(tagged_c)
-    tagged_t = kept(quality.tag_transactions(raw_transactions, dim_customer, hot=hot), "transactions")
+    tagged_t = kept(quality.tag_transactions(raw_transactions, dim_customer, hot, raw_transactions.count()), "transactions")
     if resolve:
         tagged_t = kept(corrections.keep_latest_versions(tagged_t), "transactions-resolved")
         rules_t = rules_t + corrections.transaction_rules()

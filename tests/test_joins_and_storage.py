@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.operators import joins, quality, reports
 from ledgerline.operators.joins import hot_key_join, hot_keys
 from ledgerline.sources import files
 from ledgerline.plans import jobs
@@ -181,3 +182,19 @@ def test_tables_are_stored_in_small_files(spark, tmp_path):
     staging = Warehouse(spark, f"{tmp_path}/warehouse").begin()
     stored = staging.write("numbers", spark.range(3))
     assert stored.count() == 3 and all(".zstd." in path for path in stored.inputFiles())
+
+
+def test_large_tables_are_dealt_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 25)
+    seen = datetime.datetime(2024, 1, 1)
+    rows = [
+        (f"T{k // 2}", "A", "2024-1-5", "deposit", float(k), "B1", 0, seen + datetime.timedelta(k % 2)) for k in range(4000)
+    ]
+    transactions = spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS)
+    found = reports.resend_corrections(transactions)
+    assert found.count() == 2000
+    assert found.rdd.getNumPartitions() == 160
+    customers = spark.createDataFrame([("A",)], "customer_id string")
+    tagged = quality.tag_transactions(transactions, customers, hot=[], rows=4000)
+    assert tagged.where("_known_customer").count() == 4000
+    assert tagged.rdd.getNumPartitions() == 160
