@@ -24,6 +24,12 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+def latest_flags(scores: DataFrame) -> DataFrame:
+    """The latest scores that flag their transaction, with the columns that other steps read of a feed."""
+    latest = latest_scores(scores).where(F.col("_pred") == 1)
+    return latest.select("transaction_id", F.col("_pred").alias("fraud_predicted"), F.col("_scored_at").alias("scored_at"))
+
+
 def write_back_predictions(fact: DataFrame, scores: DataFrame) -> DataFrame:
     """Every fact row once, ``fraud_predicted`` set from the latest score of its transaction.
 

@@ -219,9 +219,17 @@ def model_upgrade_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_review_queue(spark: SparkSession, folder: str) -> DataFrame:
-    c = cleansed(spark, folder)
-    scored = predictions.write_back_predictions(c.fact, read_table(spark, folder, SCORES))
-    return reports.review_queue(labelling.label_fraud_rules(scored.where("fraud_predicted = 1"), c.raw_customers, hot=c.hot_customers))
+    """The flagged transactions with their rules.
+
+    All copies of a row have one ``transaction_id``, so the rules need only the rows of flagged
+    transactions.  These few are stored, and so is the list, which is read twice.
+    """
+    customers, transactions = _raw(spark, folder)
+    flags = cut_lineage(predictions.latest_flags(read_table(spark, folder, SCORES)))
+    suspect = transactions.join(flags, "transaction_id", "left_semi").select(transactions.columns)
+    c = cleanse(customers, cut_lineage(suspect))
+    scored = predictions.write_back_predictions(c.fact, flags).where("fraud_predicted = 1")
+    return reports.review_queue(cut_lineage(labelling.label_fraud_rules(scored, customers, hot=c.hot_customers)))
 
 
 def customer_repair_list(spark: SparkSession, folder: str) -> DataFrame:
